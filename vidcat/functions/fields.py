@@ -31,8 +31,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_trailing_tabs(value: Column | str) -> Column:
-    """The line without its trailing tab characters."""
-    return F.regexp_replace(_col(value), r"\t+\z", "")
+    """The line without its trailing tab characters (a plain trim, no regex)."""
+    return F.rtrim(_col(value), F.lit(TAB))
 
 
 def split_fields(value: Column | str) -> Column:
@@ -87,8 +87,9 @@ def parse_published_at(text: Column | str, on_error: str = "null", name: str = "
     (or raises with `on_error='fail'`).
     """
     text = _col(text)
+    # One regex pass: the extract is empty unless the whole text matches.
     clock = F.regexp_extract(text, RFC3339_PATTERN, 1)
-    value = F.when(is_rfc3339(text), clock.try_cast("timestamp_ntz"))
+    value = F.when(clock != "", clock.try_cast("timestamp_ntz"))
     if on_error == "fail":
         return F.when(value.isNotNull(), value).otherwise(
             F.raise_error(F.concat(F.lit(f"malformed {name}: "), F.coalesce(text, F.lit("<missing>"))))
