@@ -41,9 +41,14 @@ def split_fields(value: Column | str) -> Column:
 
 
 def field_count(value: Column | str) -> Column:
-    """Number of tab-separated fields; 0 for a line that is empty once trailing tabs go."""
+    """Number of tab-separated fields; 0 for a line that is empty once trailing tabs go.
+
+    Counted as tabs + 1 without building the field array, so a filter on
+    arity stays cheap even when Catalyst evaluates it apart from the split.
+    """
     stripped = strip_trailing_tabs(value)
-    return F.when(stripped == "", F.lit(0)).otherwise(F.size(F.split(stripped, TAB))).cast("int")
+    tabs = F.length(stripped) - F.length(F.replace(stripped, F.lit(TAB), F.lit("")))
+    return F.when(stripped == "", F.lit(0)).otherwise(tabs + 1).cast("int")
 
 
 def field_at(fields: Column | str, index: int) -> Column:
@@ -52,7 +57,14 @@ def field_at(fields: Column | str, index: int) -> Column:
 
 
 def is_integer_text(text: Column | str) -> Column:
-    return _col(text).rlike(INTEGER_PATTERN)
+    """Matches INTEGER_PATTERN: an optional `-`, then one or more ASCII digits and nothing else.
+
+    Written with `translate` rather than a regex: deleting every digit must
+    leave nothing (or a single leading `-`).
+    """
+    text = _col(text)
+    rest = F.translate(text, "0123456789", "")
+    return (F.length(text) > F.length(rest)) & ((rest == "") | ((rest == "-") & text.startswith("-")))
 
 
 def parse_count(text: Column | str, on_error: str = "null", name: str = "counter") -> Column:

@@ -57,13 +57,13 @@ def publication_form(text: Column) -> Column:
 
 
 def publication_time_forms(lines: DataFrame) -> DataFrame:
-    fields = lines.select(split_fields("value").alias("f")).filter(F.size("f") == 7)
+    fields = lines.filter(field_count("value") == 7).select(split_fields("value").alias("f"))
     return fields.groupBy(publication_form(field_at(F.col("f"), 6)).alias("form")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def seven_field_records(lines: DataFrame) -> DataFrame:
     """(value, video_id, views text) of seven-field lines."""
-    f = lines.select("value", split_fields("value").alias("f")).filter(F.size("f") == 7)
+    f = lines.filter(field_count("value") == 7).select("value", split_fields("value").alias("f"))
     return f.select("value", field_at(F.col("f"), 0).alias("video_id"), field_at(F.col("f"), 1).alias("views_text"))
 
 
