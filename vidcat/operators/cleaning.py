@@ -114,6 +114,19 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return best_line_per_video(typed)
 
 
+def clean_views(lines: DataFrame) -> DataFrame:
+    """(video_id, views) of the clean table, without building whole survivor rows.
+
+    Views is the first key of the survivor order, so the survivor of an id
+    always carries the id's largest views.  `max(views)` is a fixed-width
+    hash aggregate, much cheaper than the struct aggregate of the full
+    table, and gives exactly the clean table's views.
+    """
+    seven = filter_exact_arity(lines.select("value"))
+    typed = parse_lines(seven, keep=()).select("video_id", F.coalesce("views", F.lit(0)).alias("views"))
+    return typed.groupBy("video_id").agg(F.max("views").alias("views"))
+
+
 def head_lines(lines: DataFrame, n: int = 100, ordered: bool = True) -> DataFrame:
     """The first `n` raw lines, unfiltered: by file name then line number when ordered."""
     if ordered:

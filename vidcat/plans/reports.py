@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidcat.operators import aggregation as agg
-from vidcat.operators.cleaning import clean_lines
+from vidcat.operators.cleaning import clean_lines, clean_views
 from vidcat.operators.ranking import top_k, top_k_per_group
 from vidcat.plans.sql_fragments import with_clean_videos
 from vidcat.sources.tables import video_lines
@@ -40,8 +40,12 @@ def top_videos_by(videos: DataFrame, metric: str, k: int = TOP_VIDEOS_K) -> Data
 
 
 def top_viewed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 videos with the most views; ties to the smaller id."""
-    return top_videos_by(clean_videos(spark, data_dir), "views")
+    """The 20 videos with the most views; ties to the smaller id.
+
+    Uses the clean table's views directly (see `clean_views`), which needs
+    only a hash aggregate per id.
+    """
+    return top_videos_by(clean_views(video_lines(spark, data_dir)), "views")
 
 
 def top_liked_videos(spark: SparkSession, data_dir: str) -> DataFrame:
