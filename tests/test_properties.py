@@ -183,3 +183,15 @@ def test_sample_is_reproducible_and_within_bounds(spark, small):
     got = Counter(r["category"] for r in a.collect())
     for c, n in sizes.items():
         assert abs(got.get(c, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1, c
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("metric", ["views", "likes", "dislikes", "comments"])
+def test_narrow_counter_equals_clean_table_column(spark, folder, metric):
+    from vidcat.operators.cleaning import clean_counter
+
+    d = sf_dir(folder)
+    lines = tables.video_lines(spark, d)
+    narrow = clean_counter(lines, metric)
+    full = clean_lines(lines).select("video_id", metric)
+    assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0

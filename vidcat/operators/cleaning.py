@@ -127,6 +127,23 @@ def clean_views(lines: DataFrame) -> DataFrame:
     return typed.groupBy("video_id").agg(F.max("views").alias("views"))
 
 
+def clean_counter(lines: DataFrame, metric: str) -> DataFrame:
+    """(video_id, metric) of the clean table for one counter, from the narrowest aggregate.
+
+    The survivor of an id is the greatest row in SURVIVOR_ORDER, so its
+    value of `metric` is that of the greatest prefix of the order up to
+    `metric`.  Views needs a plain hash `max`; the other counters aggregate a
+    struct of a few longs instead of whole rows with strings and times.
+    """
+    if metric == "views":
+        return clean_views(lines)
+    prefix = list(SURVIVOR_ORDER[: SURVIVOR_ORDER.index(metric) + 1])
+    seven = filter_exact_arity(lines.select("value"))
+    typed = parse_lines(seven, keep=()).select("video_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in prefix])
+    best = typed.groupBy("video_id").agg(F.max(F.struct(*prefix)).alias("_b"))
+    return best.select("video_id", F.col(f"_b.{metric}").alias(metric))
+
+
 def head_lines(lines: DataFrame, n: int = 100, ordered: bool = True) -> DataFrame:
     """The first `n` raw lines, unfiltered: by file name then line number when ordered."""
     if ordered:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidcat.operators import aggregation as agg
-from vidcat.operators.cleaning import clean_lines, clean_views
+from vidcat.operators.cleaning import clean_counter, clean_lines
 from vidcat.operators.ranking import top_k, top_k_per_group
 from vidcat.plans.sql_fragments import with_clean_videos
 from vidcat.sources.tables import video_lines
@@ -45,22 +45,22 @@ def top_viewed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     Uses the clean table's views directly (see `clean_views`), which needs
     only a hash aggregate per id.
     """
-    return top_videos_by(clean_views(video_lines(spark, data_dir)), "views")
+    return top_videos_by(clean_counter(video_lines(spark, data_dir), "views"), "views")
 
 
 def top_liked_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 videos with the most likes; ties to the smaller id."""
-    return top_videos_by(clean_videos(spark, data_dir), "likes")
+    return top_videos_by(clean_counter(video_lines(spark, data_dir), "likes"), "likes")
 
 
 def top_disliked_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 videos with the most dislikes; ties to the smaller id."""
-    return top_videos_by(clean_videos(spark, data_dir), "dislikes")
+    return top_videos_by(clean_counter(video_lines(spark, data_dir), "dislikes"), "dislikes")
 
 
 def top_commented_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 videos with the most comments; ties to the smaller id."""
-    return top_videos_by(clean_videos(spark, data_dir), "comments")
+    return top_videos_by(clean_counter(video_lines(spark, data_dir), "comments"), "comments")
 
 
 def _top_videos_sql(metric: str) -> str:
