@@ -1,12 +1,12 @@
-"""Connected components of ids linked through shared rows (such as id blocks).
-
-The graph is kept bipartite, rows on one side and ids on the other, so no
-pairs of ids are ever generated: a row of n ids contributes n edges, not
-n^2.  Labels propagate by alternating minimum steps (row label = least label
-of its ids, id label = least label of its rows) until no label changes; the
-final label of an id is the least id of its component.  Each round is two
-map-side-combined aggregations and two joins, and the label table is
-checkpointed every round so the plan never grows with the number of rounds.
+"""Connected components of a graph too large for one machine.
+
+`link_components` contracts the graph by alternating large-star and
+small-star steps: every node hands its larger (then its smaller) neighbours
+to the least node it knows, so paths shorten by a constant factor and a chain
+of n nodes needs about log(n) rounds instead of n.  No round creates more
+links than it was given.  Each round is two map-side-combined aggregations
+and two joins; its links are written to the shared folder and those of the
+round before are removed.
 """
 
 from __future__ import annotations
@@ -14,25 +14,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcat.session import checkpoint_dir
+from vidcat.sources.scratch import ScratchTable
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, row_col: str = "row_id", node_col: str = "video_id") -> DataFrame:
-    """(node, component, component_size) where component is the least node reachable from it."""
-    checkpoint_dir(spark)
-    e = edges.select(F.col(row_col).alias("r"), F.col(node_col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("v").distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+def _least_neighbour(links: DataFrame) -> DataFrame:
+    """(a, m): the least of a node and its neighbours."""
+    return links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.join(_least_neighbour(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = _least_neighbour(down)
+    return down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        least.select("a", F.col("m").alias("b"))
+    )
+
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node that has a link to another one.
+
+    `component` is the least node reachable.  Links are undirected; repeated
+    links, links of a node to itself and links with a null end change nothing.
+    """
+    current = ScratchTable(
+        links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a <> b").distinct(), "links"
+    )
+    state = None
     while True:
-        row_label = e.join(labels, "v").groupBy("r").agg(F.min("label").alias("rl"))
-        proposed = e.join(row_label, "r").groupBy("v").agg(F.min("rl").alias("new_label"))
-        updated = labels.join(proposed, "v", "left").select(
-            "v", "label", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("next")
-        ).checkpoint(eager=True)
-        changed = updated.filter(F.col("next") != F.col("label")).limit(1).count()
-        labels = updated.select("v", F.col("next").alias("label"))
-        if changed == 0:
-            break
+        stars = _small_star(_large_star(current.df)).filter("a <> b").distinct()
+        following = ScratchTable(stars, "links")
+        seen = following.df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        current.drop()
+        current = following
+        if seen == state:
+            return current.df.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                current.df.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        state = seen
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, row_col: str = "row_id", node_col: str = "video_id") -> DataFrame:
+    """(node, component, component_size) of ids that share rows, such as id blocks.
+
+    A row of n ids links each of them to its least id: n links, never n^2
+    pairs.  `component` is the least id reachable; an id alone is its own.
+    """
+    members = edges.select(F.col(row_col).alias("r"), F.col(node_col).alias("v")).filter("v IS NOT NULL").distinct()
+    heads = members.groupBy("r").agg(F.min("v").alias("head"))
+    found = link_components(members.join(heads, "r").select("v", "head"), "v", "head")
+    labels = members.select("v").distinct().join(found, F.col("v") == F.col("node"), "left").select(
+        "v", F.coalesce("component", "v").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias(node_col), F.col("label").alias("component"), "component_size"
