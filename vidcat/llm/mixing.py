@@ -9,19 +9,22 @@ numbers: no rate is stored, and every iteration is one distributed sum.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vidcat.llm.text_style import style_measures
 from vidcat.sources.scratch import ScratchTable
 
-HASHED_WORDS = 1 << 15
+HASHED_WORDS = 1 << 14
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGET_SHARES = {"clean": 0.94, "low_quality": 0.04, "toxic": 0.02}
 
@@ -41,53 +44,58 @@ def _with_features(docs: DataFrame) -> DataFrame:
     return out.withColumn("tokens", F.size("_words").cast("long")).drop("_style", "_words", "_hashed")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 10_000) -> tuple[PipelineModel, list[str]]:
+def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 8_000) -> tuple[PipelineModel, list[str]]:
     """A classifier of `labelled.domain` and its domains in order, from about `max_rows` labelled documents at most."""
     share = max_rows / max(max_rows, labelled.count())
     chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     domains = sorted(r.domain for r in chosen.select("domain").distinct().collect())
     index = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = ScratchTable(_with_features(rows).select("features", index.cast("double").alias("label")), "domain-sample").df
-    return LogisticRegression(family="multinomial", regParam=0.003, maxIter=60).fit(sample), domains
+    sample = ScratchTable(_with_features(rows).select("features", index.cast("double").alias("label")), "domain-sample").df.coalesce(1)
+    return LogisticRegression(family="multinomial", regParam=0.003, maxIter=40).fit(sample), domains
 
 
-def _rate(gradients: list[list[float]], most: float) -> Column:
-    """A document's rate after these gradient steps: from 1, each step and then the projection to 0 ... most."""
-    steps = F.array(*(F.array(*map(F.lit, g)) for g in gradients)) if gradients else F.array().cast("array<array<double>>")
+def _rates(membership: np.ndarray, gradients: list[np.ndarray], most: float) -> np.ndarray:
+    """Rates after these gradient steps: from 1, each step and then the projection to 0 ... most."""
+    rate = np.ones(len(membership))
+    for gradient in gradients:
+        rate = np.clip(rate - membership @ gradient, 0.0, most)
+    return rate
 
-    def step(rate: Column, gradient: Column) -> Column:
-        down = F.aggregate(F.zip_with("membership", gradient, lambda p, g: p * g), F.lit(0.0), lambda s, x: s + x)
-        return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rate - down))
 
-    return F.aggregate(steps, F.lit(1.0), step)
-
-
-def fit_rates(scored: DataFrame, domains: list[str], shares: Mapping[str, float], most: float = 1.0, iterations: int = 25, tolerance: float = 1e-3) -> Column:
+def fit_rates(scored: DataFrame, domains: list[str], shares: Mapping[str, float], most: float = 1.0, iterations: int = 25, tolerance: float = 2e-3) -> Column:
     """The rate column for rows of (tokens, membership).
 
     The total is the largest at which no domain has to supply more than `most`
     times its tokens.  Steps are scaled by each domain's size, which keeps them
     stable; they end when all domains are within `tolerance` of the total.
     """
-    def totals(rate: Column) -> list[float]:
-        row = scored.select("tokens", "membership", rate.alias("rate")).agg(
-            *(F.sum(F.col("tokens") * F.col("rate") * F.col("membership")[k]) for k in range(len(domains)))
-        ).first()
-        return [x or 0.0 for x in row]
-
-    have = totals(F.lit(1.0))
-    wanted = [shares.get(d, 0.0) for d in domains]
+    gradients: list[np.ndarray] = []
+    names = [f"d{k}" for k in range(len(domains))]
+
+    def totals() -> np.ndarray:
+        def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                if len(frame):
+                    membership = np.stack(frame["membership"].to_numpy())
+                    expected = frame["tokens"].to_numpy() * _rates(membership, gradients, most)
+                    yield pd.DataFrame([expected @ membership], columns=names)
+
+        sums = scored.select("tokens", "membership").mapInPandas(add, ", ".join(f"{n} double" for n in names))
+        return np.array([x or 0.0 for x in sums.agg(*map(F.sum, names)).first()])
+
+    have = now = totals()
+    wanted = np.array([shares.get(d, 0.0) for d in domains])
     total = min((most * h / w for h, w in zip(have, wanted, strict=True) if w > 0), default=0.0)
-    gradients: list[list[float]] = []
-    now = have
-    while total > 0 and len(gradients) < iterations:
-        excess = [n - w * total for n, w in zip(now, wanted, strict=True)]
-        if max(map(abs, excess)) <= tolerance * total:
-            break
-        gradients.append([e / h if h else 0.0 for e, h in zip(excess, have, strict=True)])
-        now = totals(_rate(gradients, most))
-    return _rate(gradients, most)
+    while total > 0 and len(gradients) < iterations and np.abs(now - wanted * total).max() > tolerance * total:
+        gradients.append((now - wanted * total) / np.maximum(have, 1e-9))
+        now = totals()
+
+    @F.pandas_udf(T.DoubleType())
+    def rate(memberships: pd.Series) -> pd.Series:
+        return pd.Series(_rates(np.stack(memberships.to_numpy()), gradients, most) if len(memberships) else [], dtype=float)
+
+    return rate("membership")
 
 
 def score_domains(docs: DataFrame, model: PipelineModel) -> ScratchTable:

@@ -75,13 +75,13 @@ def _with_grams(df: DataFrame, host: Column, path: Column) -> DataFrame:
 
 
 def fit_url_classifier(labelled: DataFrame) -> PipelineModel:
-    """Fit on (url, unwanted); a URL that is null or has no host is left out."""
+    """Fit on a small table of (url, unwanted); a URL that is null or has no host is left out."""
     rows = labelled.filter(url_host(F.col("url")) != "").dropna(subset=["unwanted"])
-    grams = _with_grams(rows, url_host(F.col("url")), url_path(F.col("url")))
+    grams = _with_grams(rows, url_host(F.col("url")), url_path(F.col("url"))).coalesce(1)
     return LogisticRegression(labelCol="unwanted", regParam=0.01, standardization=False, maxIter=50).fit(grams)
 
 
-def judge_urls(pages: DataFrame, model, rules: Mapping[str, str], threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, model, rules: Mapping[str, str], threshold: float = 0.6) -> DataFrame:
     """One row per page: `page_id`, `host`, `path`, `rule`, `verdict` (allow or block) and `unwanted` (0 to 1).
 
     `rules` maps `host/path` to a verdict; the longest that fits decides, and
