@@ -33,7 +33,7 @@ BANDS, BAND_REGISTERS = 40, 4
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, LIMIT = 1.001, 65_534  # register spacing; largest register value
 # Bands searched per round; what an earlier round has joined is skipped later.
-ROUNDS = ((0, 6), (6, 40))
+ROUNDS = ((0, 3), (3, 40))
 BLOCK = 1024  # a larger bucket is dealt into blocks of about so many sets; its head links them
 ALL_PAIRS = 16  # up to so many sets in a block, all its pairs are estimated
 PARTNERS = 4  # partners that a set of a larger block proposes
