@@ -9,6 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
+    "documents",
     "video_lines", "video_responses", "category_responses", "id_lines", "id_blocks", "vertical_manifests",
 )
 
