@@ -13,15 +13,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidcat.llm.text_style import style_measures
+from vidcat.llm.text_style import STYLE_MEASURES, style_measures
 from vidcat.sources.scratch import ScratchTable
 
 HASHED_WORDS = 1 << 14
@@ -40,19 +39,26 @@ def _with_features(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     out = docs.withColumn("_style", array_to_vector(style_measures("text"))).withColumn("_words", F.split(F.lower(text), r"[^\p{L}]+"))
     out = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="_words", outputCol="_hashed").transform(out)
+    out = VectorSizeHint(inputCol="_style", size=len(STYLE_MEASURES), handleInvalid="optimistic").transform(out)
     out = VectorAssembler(inputCols=["_style", "_hashed"], outputCol="features").transform(out)
     return out.withColumn("tokens", F.size("_words").cast("long")).drop("_style", "_words", "_hashed")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 8_000) -> tuple[PipelineModel, list[str]]:
-    """A classifier of `labelled.domain` and its domains in order, from about `max_rows` labelled documents at most."""
+def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 8_000) -> tuple[LogisticRegressionModel | None, list[str]]:
+    """A classifier of `labelled.domain` and its domains in order, from about `max_rows` labelled documents at most.
+
+    There is no classifier if `docs` holds labelled documents of one domain only, or none.
+    """
     share = max_rows / max(max_rows, labelled.count())
     chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    domains = sorted(r.domain for r in chosen.select("domain").distinct().collect())
-    index = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = ScratchTable(_with_features(rows).select("features", index.cast("double").alias("label")), "domain-sample").df.coalesce(1)
-    return LogisticRegression(family="multinomial", regParam=0.003, maxIter=40).fit(sample), domains
+    sample = ScratchTable(_with_features(rows).select("features", "domain"), "domain-sample").df
+    domains = sorted(r.domain for r in sample.select("domain").distinct().collect())
+    if len(domains) < 2:
+        return None, domains
+    label = (F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1).cast("double")
+    learner = LogisticRegression(family="multinomial", regParam=0.003, maxIter=40)
+    return learner.fit(sample.select("features", label.alias("label")).coalesce(1)), domains
 
 
 def _rates(membership: np.ndarray, gradients: list[np.ndarray], most: float) -> np.ndarray:
@@ -98,7 +104,7 @@ def fit_rates(scored: DataFrame, domains: list[str], shares: Mapping[str, float]
     return rate("membership")
 
 
-def score_domains(docs: DataFrame, model: PipelineModel) -> ScratchTable:
+def score_domains(docs: DataFrame, model: LogisticRegressionModel) -> ScratchTable:
     """`docs` with `tokens` and `membership` (one probability per domain), written once."""
     return ScratchTable(
         model.transform(_with_features(docs)).select(*docs.columns, "tokens", vector_to_array("probability").alias("membership")), "memberships"
@@ -110,12 +116,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, flo
 
     `copies` is the rate rounded up or down by a hash of id and text, so that
     it is `rate` on average and the same in every run.  Columns of `docs` named
-    like an added one are replaced.  Without a labelled document every rate is 1.
+    like an added one are replaced.  Without labelled documents of two domains every rate is 1.
     """
     docs = docs.drop("tokens", "membership", "rate", "copies", "features")
-    if labelled.select("domain").distinct().count() < 2:
-        return docs.withColumn("rate", F.lit(1.0)).withColumn("copies", F.lit(1))
     model, domains = fit_domains(docs, labelled)
+    if model is None:
+        return docs.withColumn("rate", F.lit(1.0)).withColumn("copies", F.lit(1))
     scored = score_domains(docs, model).df
     unit = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     return scored.withColumn("rate", fit_rates(scored, domains, shares, most)).withColumn("copies", F.floor(F.col("rate") + unit).cast("int"))

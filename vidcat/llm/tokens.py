@@ -11,14 +11,20 @@ import base64
 import os
 from array import array
 from functools import cache
+from unicodedata import is_normalized
 
 # Memory bound: chunks remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 1_000_000
 
 # Split pattern of the byte-level vocabularies.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# How byte-level vocabularies spell bytes: printable Latin-1 characters stand for themselves, the others follow 255.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordEncoder(dict):
     """Ids of a word-level BPE that lower-cases and drops white space, four bytes each."""
 
@@ -27,16 +33,23 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, chunk: bytes) -> bytes:
         word = chunk.rstrip(b".,!;:?*&%$#|")
         if word[-1:].isalnum() and len(word) < len(chunk):  # letters and digits never share a token with what follows
             ids = self[word] + self[chunk[len(word):]]
         else:
-            ids = array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
+            ids = array("I", self._ids(chunk)).tobytes()
         self[chunk] = ids
         return ids
 
+    def _ids(self, chunk: bytes) -> list[int]:
+        text = chunk.decode()
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):  # one word as it is: only merges are left to do
+            return [token.id for token in self.merge(chunk.decode("latin-1").translate(BYTE_SPELLING))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_CHUNKS:
             self.clear()

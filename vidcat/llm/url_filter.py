@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,14 +73,14 @@ def _with_grams(df: DataFrame, host: Column, path: Column) -> DataFrame:
     return HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="_grams", outputCol="features").transform(out).drop("_chars", "_grams", *grams)
 
 
-def fit_url_classifier(labelled: DataFrame) -> PipelineModel:
+def fit_url_classifier(labelled: DataFrame) -> LogisticRegressionModel:
     """Fit on a small table of (url, unwanted); a URL that is null or has no host is left out."""
     rows = labelled.filter(url_host(F.col("url")) != "").dropna(subset=["unwanted"])
     grams = _with_grams(rows, url_host(F.col("url")), url_path(F.col("url"))).coalesce(1)
     return LogisticRegression(labelCol="unwanted", regParam=0.01, standardization=False, maxIter=50).fit(grams)
 
 
-def judge_urls(pages: DataFrame, model, rules: Mapping[str, str], threshold: float = 0.6) -> DataFrame:
+def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules: Mapping[str, str], threshold: float = 0.6) -> DataFrame:
     """One row per page: `page_id`, `host`, `path`, `rule`, `verdict` (allow or block) and `unwanted` (0 to 1).
 
     `rules` maps `host/path` to a verdict; the longest that fits decides, and
