@@ -98,7 +98,8 @@ def fingerprint_with_edit(docs: DataFrame) -> DataFrame:
     least text stands for the document when it is someone's next; a row without
     an id has an empty next document.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = every.filter("doc_id IS NOT NULL").repartition("doc_id")  # read by both joins, shuffled once
     follows = ScratchTable(next_ids(docs), "next-ids").df
     lengths = docs.groupBy("doc_id").agg(F.max(F.floor(F.char_length("text") / 2)).alias("half"))
     wanted = follows.join(lengths, "doc_id").select(F.col("doc_id").alias("for_id"), F.col("next_id").alias("doc_id"), "half")
@@ -108,7 +109,8 @@ def fingerprint_with_edit(docs: DataFrame) -> DataFrame:
     )
     n = F.char_length("text")
     edited = F.expr("concat(substring(text, 1, int(n_chars - floor(n_chars / 2))), coalesce(substring(start, 1, int(floor(n_chars / 2))), ''))")
-    both = texts.join(starts, "doc_id", "left").withColumn("n_chars", n.cast("long")).withColumn("edited", edited)
+    alone = every.filter("doc_id IS NULL").withColumns({"next_id": F.lit(None).cast("long"), "start": F.lit("")})
+    both = texts.join(starts, "doc_id", "left").unionByName(alone).withColumn("n_chars", n.cast("long")).withColumn("edited", edited)
     printed = with_fingerprint(with_fingerprint(both, "text", "fingerprint"), "edited", "edited_fingerprint")
     return printed.select("doc_id", "next_id", "n_chars", "edited", "fingerprint", "edited_fingerprint")
 
