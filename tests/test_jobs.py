@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from vidcat.operators import ingest
 from vidcat.plans import jobs
-from vidcat.sources import writers
+from vidcat.sources import text, writers
+from vidcat.streaming import changelog
 
 # Made-up raw lines for the tests, in two files of two folders.
 FILE_A = [
@@ -122,3 +124,44 @@ def test_write_refuses_parent_of_input(scratch):
     with pytest.raises(ValueError):
         writers.check_output(scratch, os.path.join(scratch, "input"))
     writers.check_output(os.path.join(scratch, "a"), os.path.join(scratch, "ab"))
+
+
+def test_overlap_is_seen_through_ports_and_default_file_systems(spark):
+    for output, source in (("hdfs://nn/data", "hdfs://nn:8020/data/raw"), ("file:/data/x", "/data/x"), ("/data/x/y", "file:///data/x")):
+        with pytest.raises(ValueError):
+            writers.check_output(output, source)
+    writers.check_output("hdfs://nn/data", "hdfs://other/data")
+
+
+def test_preview_and_quarantine_follow_file_order(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    for name, n in (("a.txt", 30), ("b.txt", 5000)):
+        with open(os.path.join(raw, name), "w") as f:
+            f.writelines(f"{name} {i}\n" for i in range(1, n + 1))
+    jobs.preview(spark, raw, os.path.join(scratch, "preview"), 40)
+    got = [r.value for r in spark.read.text(os.path.join(scratch, "preview")).collect()]
+    assert got == [f"a.txt {i}" for i in range(1, 31)] + [f"b.txt {i}" for i in range(1, 11)]
+    jobs.quarantine(spark, raw, os.path.join(scratch, "good"), os.path.join(scratch, "bad"))
+    rows = spark.read.parquet(os.path.join(scratch, "bad")).collect()
+    assert len(rows) == 5030 and all(r.value.endswith(f" {r.line_no}") for r in rows)
+    with pytest.raises(ValueError):
+        jobs.quarantine(spark, raw, os.path.join(scratch, "one"), os.path.join(scratch, "one", "inside"))
+
+
+def test_written_id_lists_read_back_under_their_vertical(spark, scratch):
+    names = ["Arts & Café", "A+B", "Cars/Motors", "100%"]
+    ids = spark.createDataFrame([(n, f"id{i}") for i, n in enumerate(names)], "vertical string, value string")
+    writers.write_partitioned_lines(ids, os.path.join(scratch, "lists"), "vertical", "value")
+    lines = text.read_id_list_files(spark, os.path.join(scratch, "lists")).withColumn("line_no", F.lit(1))
+    assert {(r.vertical, r.video_id) for r in ingest.read_id_lists(lines).collect()} == {(n, f"id{i}") for i, n in enumerate(names)}
+    with open(os.path.join(scratch, "Arts & A+B Café.txt"), "w") as f:
+        f.write("x1\n")
+    plain = text.read_id_list_files(spark, os.path.join(scratch, "Arts & A+B Café.txt")).withColumn("line_no", F.lit(1))
+    assert ingest.read_id_lists(plain).first().vertical == "Arts & A+B Café"
+
+
+def test_change_log_is_found_through_a_file_uri(spark, scratch):
+    changelog.batch_writer(f"file:{scratch}/t")(spark.createDataFrame([("a", 1)], "k string, v int"), 0)
+    assert changelog.read_changes(spark, f"file:{scratch}/t", "k string, v int").count() == 1
+    assert changelog.read_changes(spark, f"file:{scratch}/none", "k string, v int").count() == 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from vidcat.functions import payloads
 from vidcat.operators import approx as ap
 from vidcat.operators import audit, crawl
 from vidcat.operators.cleaning import clean_lines
@@ -152,11 +153,23 @@ def test_heavy_hitters_against_exact_counts(spark, small):
         assert exact[i] >= 0.005 * n and abs(e - exact[i]) <= 0.001 * n
 
 
-def test_heavy_hitters_from_a_sample(spark, monkeypatch):
-    monkeypatch.setattr(ap, "SAMPLE_ROWS", 5000)
+def test_heavy_hitters_among_more_keys_than_are_tracked(spark):
     rows = [("hot",)] * 3000 + [("warm",)] * 600 + [(f"k{i}",) for i in range(40000)]
     got = {r["video_id"]: r["est_lines"] for r in ap.heavy_hitters(spark.createDataFrame(rows, "video_id string")).collect()}
-    assert got == {"hot": 3000.0, "warm": 600.0}
+    assert got.keys() == {"hot", "warm"} and abs(got["hot"] - 3000) <= 20 and abs(got["warm"] - 600) <= 20
+
+
+def test_distinct_counts_of_small_groups_are_off_by_one_at_most(spark):
+    rows = spark.range(300 * 99).selectExpr("id % 300 AS g", "concat('id', id) AS v")
+    assert ap.approx_distinct(rows, "g", "v", "n").filter("abs(n - 99) > 1").count() == 0
+
+
+def test_bodies_with_text_after_the_json_are_invalid(spark):
+    good = '{"items":[{"id":"a"}]}'
+    rows = spark.createDataFrame([(good,), (good + " xx",), (good + good,), ("[]",), (None,)], "body string")
+    found = rows.select(payloads.has_items_key("body").alias("ok"), payloads.video_items("body").alias("items")).collect()
+    assert [r.ok for r in found] == [True, False, False, False, False]
+    assert [r["items"] is not None for r in found] == [True, False, False, False, False]
 
 
 def test_quantiles_within_rank_bounds(spark, small):

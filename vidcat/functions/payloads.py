@@ -25,6 +25,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _only_value(body: Column | str, schema: str) -> Column:
+    """The body as one JSON value of `schema`; NULL if text follows the value."""
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), f"ARRAY<{schema}>", {"mode": "PERMISSIVE"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def top_level_keys(body: Column | str) -> Column:
     """Keys of a JSON object body; NULL when the body is NULL, not JSON or not an object."""
     return F.json_object_keys(_col(body))
@@ -32,12 +38,13 @@ def top_level_keys(body: Column | str) -> Column:
 
 def has_items_key(body: Column | str) -> Column:
     """The body parses as a JSON object with an `items` key."""
-    return F.coalesce(F.array_contains(top_level_keys(body), "items"), F.lit(False))
+    whole = _only_value(body, "MAP<STRING, STRING>").isNotNull()
+    return whole & F.coalesce(F.array_contains(top_level_keys(body), "items"), F.lit(False))
 
 
 def video_items(body: Column | str) -> Column:
     """The `items` array of a video answer; NULL for NULL, invalid or item-less bodies."""
-    return F.from_json(_col(body), VIDEO_RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}).getField("items")
+    return _only_value(body, f"STRUCT<{VIDEO_RESPONSE_SCHEMA.replace('items ', 'items: ', 1)}>").getField("items")
 
 
 def category_items(body: Column | str) -> Column:

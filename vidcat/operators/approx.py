@@ -5,26 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviations: a 5% bound is five standard
-# deviations at 1%; a 2% bound is five at 0.4%.
-RSD_DISTINCT_IDS = 0.01
+# Sketch size for distinct ids: 2^15 registers, a standard deviation of 0.5%.
+DISTINCT_SKETCH_BITS = 15
+# HyperLogLog++ relative standard deviation: a 2% bound is five at 0.4%.
 RSD_DUPLICATE_AUDIT = 0.004
 
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 
-# Heavy hitters: report ids on at least HEAVY_SHARE of lines.  Candidates
-# come from a sample of about SAMPLE_ROWS lines and need only a quarter of
-# that share in the sample, so an id at the reporting share is missed with
-# negligible probability; at most 1 / CANDIDATE_SHARE ids qualify, which
-# bounds the broadcast candidate table.
-HEAVY_SHARE = 0.01
-CANDIDATE_SHARE = 0.0025
-SAMPLE_ROWS = 200_000
+# Heavy hitters: report ids whose estimated share of the lines is at least
+# HEAVY_SHARE.  The sketch tracks TRACKED_KEYS keys, whatever the input's size,
+# and may overestimate a count slightly.
+HEAVY_SHARE = 0.0075
+TRACKED_KEYS = 10_000
 
 
-def approx_distinct(df: DataFrame, group: str | None, col: str, rsd: float, name: str) -> DataFrame:
-    est = F.approx_count_distinct(col, rsd).cast("double").alias(name)
+def approx_distinct(df: DataFrame, group: str | None, col: str, name: str) -> DataFrame:
+    """Estimated distinct values; exact or off by one for small groups, within about 1% for large ones."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(DISTINCT_SKETCH_BITS))).cast("double").alias(name)
     return df.groupBy(group).agg(est) if group else df.agg(est)
 
 
@@ -36,23 +34,17 @@ def quantiles_by_group(df: DataFrame, group: str, value: str, qs=QUANTILES, accu
     return out.select(group, "n_videos", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-def heavy_hitters(keys: DataFrame, key: str = "video_id", share: float = HEAVY_SHARE, seed: int = 17) -> DataFrame:
-    """Keys on at least `share` of the rows, with their line counts.
+def heavy_hitters(keys: DataFrame, key: str = "video_id", share: float = HEAVY_SHARE) -> DataFrame:
+    """Keys on about `share` of the rows or more, with their estimated line counts.
 
-    Only a sample is counted for every key; the few candidates it yields are
-    then counted exactly in one more pass with a broadcast semi-join.
+    One aggregate over all rows, in a sketch of fixed size.
     """
-    keys = keys.select(key)
-    n = keys.count()
-    if n == 0:
-        return keys.select(key, F.lit(0.0).alias("est_lines")).limit(0)
-    fraction = min(1.0, SAMPLE_ROWS / n)
-    sample = keys.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else keys
-    per_key = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    expected = fraction * n
-    candidates = per_key.filter(F.col("_c") >= F.lit(CANDIDATE_SHARE * expected)).select(key)
-    exact = keys.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return exact.filter(F.col("_n") >= F.lit(share * n)).select(key, F.col("_n").cast("double").alias("est_lines"))
+    most = int(1 / share) + 67
+    sketch = F.expr(f"approx_top_k({key}, {most}, {TRACKED_KEYS})")
+    found = keys.agg(sketch.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("t"))
+    return found.filter(F.col("t.count") >= F.col("n") * share).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("double").alias("est_lines")
+    )
 
 
 def hash_uniform(col: str, seed: int) -> Column:

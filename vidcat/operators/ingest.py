@@ -100,13 +100,15 @@ def file_base_name(path: Column | str) -> Column:
 def read_id_lists(id_lines: DataFrame) -> DataFrame:
     """(file_name, line_no, vertical, video_id) of id-list files whose name contains `txt`.
 
-    The vertical is the file name up to its first `.`; ids are trimmed and
+    The vertical is the file name up to its first `.`, unless a column
+    `vertical` gives it; ids are trimmed and
     empty ones dropped; repeats are kept.
     """
     base = file_base_name("file_name")
+    named = F.substring_index(base, ".", 1)
     listed = id_lines.filter(base.contains("txt")).select(
         "file_name", "line_no",
-        F.substring_index(base, ".", 1).alias("vertical"),
+        (F.coalesce("vertical", named) if "vertical" in id_lines.columns else named).alias("vertical"),
         trimmed_id("value").alias("video_id"),
     )
     return listed.filter(F.col("video_id") != "")

@@ -59,7 +59,7 @@ def predict_likes(model: PipelineModel, videos: DataFrame) -> DataFrame:
 def category_model(max_iter: int = 50) -> Pipeline:
     """Multinomial logistic model of the category on log counters, ratios and publication time."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip"),
+        StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
         StringIndexer(inputCol="year_level", outputCol="year_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["year_ix"], outputCols=["year_vec"], handleInvalid="keep"),
         VectorAssembler(
@@ -79,9 +79,9 @@ def with_ratio_features(videos: DataFrame) -> DataFrame:
 
 
 def classify_categories(videos: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit the category model and score every video: predicted category and its probability."""
+    """Fit the category model on labelled videos and score every video: predicted category and its probability."""
     data = with_ratio_features(videos)
-    model = category_model().fit(data)
+    model = category_model().fit(data.filter("category IS NOT NULL"))
     labels = model.stages[0].labels
     scored = model.transform(data)
     label_map = F.array(*[F.lit(x) for x in labels])
@@ -103,9 +103,9 @@ def engagement_ratios(videos: DataFrame) -> DataFrame:
     f = with_features(videos)
     return f.select(
         "video_id", "category", "views", "likes", "dislikes", "comments",
-        (F.col("lg_likes") - F.col("lg_views")).alias("like_rate"),
-        (F.col("lg_dislikes") - F.col("lg_views")).alias("dislike_rate"),
-        (F.col("lg_comments") - F.col("lg_views")).alias("comment_rate"),
+        F.when(F.col("likes").isNotNull() & F.col("views").isNotNull(), F.col("lg_likes") - F.col("lg_views")).alias("like_rate"),
+        F.when(F.col("dislikes").isNotNull() & F.col("views").isNotNull(), F.col("lg_dislikes") - F.col("lg_views")).alias("dislike_rate"),
+        F.when(F.col("comments").isNotNull() & F.col("views").isNotNull(), F.col("lg_comments") - F.col("lg_views")).alias("comment_rate"),
     )
 
 
@@ -115,7 +115,7 @@ def engagement_outliers(videos: DataFrame, threshold: float = OUTLIER_Z) -> Data
     Distance is a robust z-score: (ratio - median) / (1.4826 * MAD), with
     median and MAD per category from bounded quantile sketches, joined back
     on the category.  A video is flagged when any ratio's |z| exceeds
-    `threshold`; the largest |z| is its score.
+    `threshold`; the largest |z| is its score.  A missing counter has no ratio.
     """
     r = engagement_ratios(videos)
     med = r.groupBy("category").agg(*[F.percentile_approx(c, 0.5, 10000).alias(f"{c}_med") for c in ENGAGEMENT_RATIOS])

@@ -15,9 +15,9 @@ SAMPLE_SEED = 20171201
 
 
 def approx_distinct_ids_by_vertical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listed ids per vertical (HyperLogLog++, 1% standard deviation)."""
+    """Estimated distinct listed ids per vertical from one sketch per vertical."""
     listed = ing.read_id_lists(tables.id_lines(spark, data_dir))
-    return ap.approx_distinct(listed, "vertical", "video_id", ap.RSD_DISTINCT_IDS, "est_ids")
+    return ap.approx_distinct(listed, "vertical", "video_id", "est_ids")
 
 
 def approx_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def approx_view_quantiles_by_category(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_heavy_hitter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids on at least 1% of the seven-field lines, found from a sample and recounted."""
+    """Ids on about 1% of the seven-field lines or more, from one sketch of all lines."""
     rec = audit.seven_field_records(tables.video_lines(spark, data_dir))
     return ap.heavy_hitters(rec, "video_id")
 

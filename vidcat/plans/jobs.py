@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vidcat.functions.payloads import has_items_key
 from vidcat.functions.render import video_tsv_line
 from vidcat.operators import audit, crawl, ingest
-from vidcat.operators.cleaning import clean_lines, head_lines
+from vidcat.operators.cleaning import clean_lines
 from vidcat.plans.raw_lines import PREVIEW_ROWS
 from vidcat.sources import text, writers
 
@@ -90,15 +90,13 @@ def duplicate_audit(spark: SparkSession, input_dir: str, audit_dir: str) -> tupl
 
 def preview(spark: SparkSession, input_dir: str, output_dir: str, n: int = PREVIEW_ROWS) -> None:
     """The first `n` raw lines by file and position, unfiltered, as text."""
-    # A text scan yields each file's lines in file order, so the first rows
-    # of the scan are the first lines of the folder; nothing is filtered.
-    lines = text.read_video_lines(spark, input_dir)
-    writers.write_lines(head_lines(lines, n, ordered=False), output_dir, input_dir, single_file=True)
+    writers.write_lines(text.first_lines(spark, input_dir, n), output_dir, input_dir, single_file=True)
 
 
 def quarantine(spark: SparkSession, input_dir: str, accepted_dir: str, quarantine_dir: str) -> dict[str, int]:
     """Split raw lines: cleaned table of seven-field lines, quarantine of the rest with a reason."""
-    lines = text.read_video_lines(spark, input_dir).withColumn("line_no", F.lit(None).cast("bigint"))
+    writers.check_output(accepted_dir, input_dir, quarantine_dir)
+    lines = text.read_numbered_lines(spark, input_dir)
     rejected = audit.quarantine(lines)
     writers.write_table(rejected, quarantine_dir, input_dir)
     n_accepted_lines = lines.filter(audit.field_count("value") == 7).count()
@@ -128,7 +126,7 @@ def ingest_responses(spark: SparkSession, responses_path: str, categories_path:
     listed = ingest.lookup_videos(items, ids)
     n_unknown = ingest.count_unknown_category(listed, cats).collect()[0]["n_unknown"]
     table = ingest.attach_category(listed, cats)
-    writers.write_lines(table.select(video_tsv_line().alias("value")), output_dir, responses_path, id_lists_dir)
+    writers.write_lines(table.select(video_tsv_line().alias("value")), output_dir, responses_path, categories_path, id_lists_dir)
     log.info("ingest: %d error bodies skipped, %d items dropped for unknown category", n_error, n_unknown)
     return {"error_bodies": n_error, "unknown_category_items": n_unknown}
 
@@ -139,7 +137,7 @@ def build_table(spark: SparkSession, responses_path: str, categories_path: str,
     cats = ingest.flatten_categories(spark.read.parquet(categories_path))
     listed = ingest.lookup_videos(items, spark.read.parquet(id_lines_path))
     n_unknown = ingest.count_unknown_category(listed, cats).collect()[0]["n_unknown"]
-    writers.write_table(ingest.build_videos(ingest.attach_category(listed, cats)), output_dir, responses_path)
+    writers.write_table(ingest.build_videos(ingest.attach_category(listed, cats)), output_dir, responses_path, categories_path, id_lines_path)
     n = spark.read.parquet(output_dir).count()
     return {"rows_written": n, "items_dropped": n_unknown}
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vidcat.operators import learning as ml
-from vidcat.plans import reports
+from vidcat.plans import raw_lines, reports
 
 
 def predict_likes_from_views(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -30,8 +30,8 @@ def classify_category_from_stats(spark: SparkSession, data_dir: str, model_path:
 
 
 def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos whose likes, dislikes or comments are unusual for their views and category."""
-    return ml.engagement_outliers(reports.clean_videos(spark, data_dir))
+    """Videos whose likes, dislikes or comments are unusual for their views and category; hidden counters are left out."""
+    return ml.engagement_outliers(raw_lines.best_line_per_video(spark, data_dir))
 
 
 def cluster_videos_by_engagement(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

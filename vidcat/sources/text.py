@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _plain(path: Column) -> Column:
+    """A path as people write it: spaces, `&`, `+` and accents instead of their codes."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, path: str, recursive: bool = True, glob_filter: str | None = None) -> DataFrame:
     """Every line of every text file under `path`, with the file it came from.
 
@@ -17,14 +22,42 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True, glob_filt
         reader = reader.option("recursiveFileLookup", "true")
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
-    return reader.text(path).select("value", F.col("_metadata.file_path").alias("file_name"))
+    lines = reader.text(path)
+    return lines.select("value", _plain(F.col("_metadata.file_path")).alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"))
 
 
 def read_video_lines(spark: SparkSession, path: str) -> DataFrame:
     """Merged TSV video files under a folder and all its subfolders."""
-    return read_lines(spark, path, recursive=True)
+    return read_lines(spark, path, recursive=True).drop("block_start")
+
+
+def first_lines(spark: SparkSession, path: str, n: int) -> DataFrame:
+    """The first `n` lines by file name and position, in that order."""
+    lines = read_lines(spark, path).withColumn("at", F.monotonically_increasing_id())
+    return lines.orderBy("file_name", "block_start", "at").limit(n).select("value", "file_name")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file and its `line_no` there, from 1.
+
+    A file read by several tasks is numbered from the line counts of its
+    blocks, one small row each.
+    """
+    lines = read_lines(spark, path).withColumn("at", F.monotonically_increasing_id())
+    blocks = lines.groupBy("file_name", "block_start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("n")
+    numbered = lines.join(blocks.withColumn("before", before), ["file_name", "block_start"])
+    return numbered.select("value", "file_name", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"))
 
 
 def read_id_list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Id-list files (names containing `txt`) as (file_name, value) rows."""
-    return read_lines(spark, path, recursive=True, glob_filter="*txt*")
+    """Id-list files (names containing `txt`) as (file_name, value, vertical) rows.
+
+    Lists written in a folder per vertical or per id file belong to that
+    vertical; for other files `vertical` is null and the file name tells it.
+    """
+    lines = read_lines(spark, path, recursive=True, glob_filter="*txt*")
+    written = _plain(F.regexp_extract("file_name", r"/vertical=([^/]*)/part-[^/]*$", 1))
+    listed = F.substring_index(_plain(F.regexp_extract("file_name", r"/id_file=([^/]*)/part-[^/]*$", 1)), "/", -1)
+    vertical = F.when(written != "", written).when(listed != "", F.substring_index(listed, ".", 1))
+    return lines.select("value", "file_name", vertical.alias("vertical"))

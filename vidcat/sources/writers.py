@@ -5,15 +5,22 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _normalized(path: str) -> str:
+def _qualified(path: str) -> tuple[str, str]:
+    """(file system, absolute path); a path without a scheme belongs to the session's default file system.
+
+    Ports are left out, so one server named with and without its port is one.
+    """
     parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return os.path.realpath(parsed.path if parsed.scheme else path).rstrip("/") + "/"
-    return path.rstrip("/") + "/"
+    if not parsed.scheme:
+        spark = SparkSession.getActiveSession()
+        default = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///") if spark else "file:///"
+        parsed = urlparse(default)._replace(path=path)
+    name = os.path.realpath(parsed.path) if parsed.scheme == "file" else os.path.normpath("/" + parsed.path.lstrip("/"))
+    return f"{parsed.scheme}://{parsed.hostname or ''}", name.rstrip("/") + "/"
 
 
 def check_output(output: str, *inputs: str) -> None:
@@ -21,9 +28,11 @@ def check_output(output: str, *inputs: str) -> None:
 
     Overwriting such a path would delete the data the job reads.
     """
-    out = _normalized(output)
+    system, out = _qualified(output)
     for src in inputs:
-        inp = _normalized(src)
+        other, inp = _qualified(src)
+        if system != other:
+            continue
         if out == inp or out.startswith(inp) or inp.startswith(out):
             raise ValueError(f"output {output!r} overlaps input {src!r}")
 
@@ -49,9 +58,15 @@ def write_partitioned_lines(df: DataFrame, path: str, by: str, column: str = "va
 
 
 def compact(lines: DataFrame, path: str, num_files: int, *inputs: str) -> None:
-    """Writes exactly `num_files` files holding every line once per occurrence."""
+    """Writes exactly `num_files` files holding every line once per occurrence.
+
+    Raises ValueError if there are too few lines to give every file one.
+    """
     check_output(path, *inputs)
     lines.select("value").repartition(num_files).write.mode("overwrite").option("lineSep", "\n").text(path)
+    written = lines.sparkSession.read.format("binaryFile").load(path).select("path").count()
+    if written != num_files:
+        raise ValueError(f"{written} files written to {path!r} instead of {num_files}: too few lines")
 
 
 def tsv_key_value(key: str, value: str) -> F.Column:

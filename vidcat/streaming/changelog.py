@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidcat.operators.cleaning import best_per_key
+from vidcat.sources.scratch import path_exists
 
 CHANGES = "changes"
 
@@ -33,7 +34,7 @@ def batch_writer(table_dir: str, prepare: Callable[[DataFrame, int], DataFrame]
 def read_changes(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All change rows with their `batch_id`; empty with `schema` before the first batch."""
     path = changes_path(table_dir)
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch_id INT")
     return spark.read.parquet(path)
 
