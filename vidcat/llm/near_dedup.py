@@ -43,7 +43,7 @@ MARGIN = 4.5  # standard errors of the estimate below the threshold that still g
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLIERS = _RANDOM.integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SEEDS = _RANDOM.integers(0, 2**63, REGISTERS, np.uint64)
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 class _WordHashes(dict):

@@ -14,7 +14,7 @@ from functools import cache
 from unicodedata import is_normalized
 
 # Memory bound: chunks remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 400_000
 
 # Split pattern of the byte-level vocabularies.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
