@@ -3,6 +3,7 @@
 import os
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -76,6 +77,21 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_spanning_forest_connects_what_all_pairs_connect():
+    random = np.random.default_rng(1)
+    for n in [2, 5, 30] * 20:
+        likeness = random.integers(0, 160, (n, n)).astype(np.uint8)
+        likeness = np.minimum(likeness, likeness.T) * (1 - np.eye(n, dtype=np.uint8))
+        forest = near_dedup._spanning_forest(likeness)
+        assert len(forest) < n
+        for least in (1, 110, 140):  # so do the pairs above any likeness
+            joined = [np.eye(n, dtype=bool) for _ in range(2)]
+            joined[0][tuple(forest[likeness[tuple(forest.T)] >= least].T)] = True
+            joined[1] |= likeness >= least
+            reach = [np.linalg.matrix_power((j | j.T).astype(float), n) > 0 for j in joined]
+            assert (reach[0] == reach[1]).all()
+
+
 def test_a_dense_group_is_joined_whole(spark):
     # Made up for the test: 1,500 texts that each change three words of one base text.
     rows = [(i, " ".join(w if (i * 7 + k) % 97 else f"{i}-{k}" for k, w in enumerate(f"v{n}" for n in range(240)))) for i in range(1500)]

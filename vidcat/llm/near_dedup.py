@@ -5,13 +5,13 @@
    set.  Sketches of two sets merge by taking the larger registers.
 2. Texts with one and the same set are represented by a single row from here
    on, so thousands of copies cost as much as one.
-3. Sets that agree on a whole band of registers meet in a bucket.  Within a
-   bucket a joint likelihood over all registers estimates the similarity, and
-   each set proposes the partners most like it, and the bucket's head.
+3. Sets that agree on a whole band of registers meet in a bucket, where a joint
+   likelihood over all registers estimates the similarity.  The first bands
+   propose a spanning forest of each bucket's most similar pairs, and its head.
 4. Proposed pairs are confirmed on the full sets.  Later bands only look for
-   partners that the links found so far don't reach yet: a dense group of
-   copies is joined by about as many links as it has members, not by all its
-   pairs.
+   partners that the links found so far don't reach yet, and there each set
+   proposes several: a dense group of copies is joined by about as many links
+   as it has members, not by all its pairs.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ BASE, LIMIT = 1.001, 65_534  # register spacing; largest register value
 ROUNDS = ((0, 3), (3, 40))
 BLOCK = 1024  # a larger bucket is dealt into blocks of about so many sets; its head links them
 ALL_PAIRS = 16  # up to so many sets in a block, all its pairs are estimated
-PARTNERS = 4  # partners that a set of a larger block proposes
+PARTNERS = 4  # partners that a set of a larger block proposes once the first round has joined what it could
 BROADCAST_IDS = 1_000_000
 MARGIN = 4.5  # standard errors of the estimate below the threshold that still get verified
 
@@ -118,20 +118,40 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return high
 
 
-def _closest(registers: np.ndarray, group: np.ndarray, least: int) -> np.ndarray:
-    """For each row of one block, the rows of other components that share most registers with it."""
+def _spanning_forest(equal: np.ndarray) -> np.ndarray:
+    """Pairs that join all rows which positive entries connect, by the largest entries (Prim's algorithm)."""
+    best, via = equal[0].astype(np.int16), np.zeros(len(equal), np.int64)
+    best[0] = -1  # in the forest
+    pairs = []
+    for _ in range(len(equal) - 1):
+        k = int(best.argmax())
+        if best[k] > 0:
+            pairs.append((via[k], k))
+        best[k] = -1
+        closer = (equal[k] > best) & (best >= 0)
+        best[closer], via[closer] = equal[k][closer], k
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
+def _closest(registers: np.ndarray, group: np.ndarray, least: int, spanning: bool) -> np.ndarray:
+    """Pairs of one block's rows, of different components, that share most registers.
+
+    Either as few as join the block, or `PARTNERS` for each row.
+    """
     columns = np.ascontiguousarray(registers.T)
     equal = np.zeros((len(registers), len(registers)), np.uint8)
     for c in columns:
         equal += c[:, None] == c[None]
     equal[(group[:, None] == group[None]) | (equal < least)] = 0
+    if spanning:
+        return _spanning_forest(equal)
     top = min(PARTNERS, len(registers) - 1)
     best = np.argpartition(equal, -top, axis=1)[:, -top:]
     i, k = np.nonzero(np.take_along_axis(equal, best, axis=1))
     return np.stack([i, best[i, k]], axis=1)
 
 
-def _propose(threshold: float):
+def _propose(threshold: float, spanning: bool):
     """Pairs worth verifying, from rows sorted by block."""
     cut = threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / REGISTERS)
 
@@ -141,7 +161,10 @@ def _propose(threshold: float):
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         sizes = np.diff(np.r_[starts, len(frame)])
         large = np.repeat(sizes > ALL_PAIRS, sizes)
-        found = [_closest(registers[s:s + n], group[s:s + n], int(cut * REGISTERS)) + s for s, n in zip(starts, sizes, strict=True) if n > ALL_PAIRS]
+        found = [
+            _closest(registers[s:s + n], group[s:s + n], int(cut * REGISTERS), spanning) + s
+            for s, n in zip(starts, sizes, strict=True) if n > ALL_PAIRS
+        ]
         for step in range(1, ALL_PAIRS):  # small blocks: each row with the next, the one after it, and so on
             i = np.flatnonzero((block[step:] == block[:-step]) & (group[step:] != group[:-step]) & ~large[step:])
             found.append(np.stack([i, i + step], axis=1))
@@ -181,7 +204,7 @@ def _candidates(sets: DataFrame, first: int, last: int, threshold: float) -> Dat
     rows = members.select("doc_id", "component", F.xxhash64("bucket", salt).alias("block")).join(
         sets.select("doc_id", "registers", "n_shingles"), "doc_id"
     )
-    alike = rows.repartition("block").sortWithinPartitions("block").mapInPandas(_propose(threshold), "a long, b long")
+    alike = rows.repartition("block").sortWithinPartitions("block").mapInPandas(_propose(threshold, first == 0), "a long, b long")
     heads = members.filter(f"n > {BLOCK} AND head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     return alike.unionByName(heads).distinct()
 
