@@ -101,17 +101,19 @@ def best_line_per_video(videos: DataFrame) -> DataFrame:
     return best_per_key(videos, "video_id", SURVIVOR_ORDER, VIDEO_COLUMNS)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines to the clean video table.
+def clean_lines(lines: DataFrame, last: str = SURVIVOR_ORDER[-1]) -> DataFrame:
+    """Raw lines to the clean video table, with its columns up to `last`.
 
     Keeps seven-field lines, types them, turns non-integer counters into 0
     and keeps one row per video id.  Exact copies need no separate
     `distinct`: the per-id aggregation already collapses them, which saves
-    a shuffle.
+    a shuffle.  Columns compete in order, so the survivor's values up to
+    `last` follow without parsing or comparing any later column.
     """
+    order = SURVIVOR_ORDER[: SURVIVOR_ORDER.index(last) + 1]
     seven = filter_exact_arity(lines.select("value"))
     typed = fill_null_counts(parse_lines(seven, keep=()))
-    return best_line_per_video(typed)
+    return best_per_key(typed.select("video_id", *order), "video_id", order)
 
 
 def clean_views(lines: DataFrame) -> DataFrame:

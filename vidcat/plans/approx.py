@@ -33,7 +33,7 @@ def approx_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_view_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of views per category, exact counts."""
-    return ap.quantiles_by_group(reports.clean_videos(spark, data_dir), "category", "views")
+    return ap.quantiles_by_group(reports.undated_videos(spark, data_dir), "category", "views")
 
 
 def approx_heavy_hitter_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -229,7 +229,7 @@ VALIDATE_VIDEO_TABLE_SQL = with_clean_videos(
 
 def median_views_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median views per category, with the video count."""
-    videos = reports.clean_videos(spark, data_dir)
+    videos = reports.undated_videos(spark, data_dir)
     return exact_median_by_group(videos, "category", "views", "median_views", "n_videos").select(
         "category", "n_videos", "median_views"
     )

@@ -28,6 +28,11 @@ def clean_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(video_lines(spark, data_dir))
 
 
+def undated_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean video table without publication times, which are then never parsed."""
+    return clean_lines(video_lines(spark, data_dir), last="category")
+
+
 clean_video_lines = clean_videos
 
 CLEAN_VIDEO_LINES_SQL = with_clean_videos("SELECT * FROM videos")
@@ -80,7 +85,7 @@ TOP_COMMENTED_VIDEOS_SQL = _top_videos_sql("comments")
 
 def videos_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of videos per exact category title, all groups."""
-    return agg.videos_per_category(clean_videos(spark, data_dir))
+    return agg.videos_per_category(undated_videos(spark, data_dir))
 
 
 VIDEOS_PER_CATEGORY_SQL = with_clean_videos("SELECT category, count(*) AS n_videos FROM videos GROUP BY category")
@@ -100,7 +105,7 @@ TOP_YEARS_BY_UPLOADS_SQL = with_clean_videos(
 
 def top_categories_by_avg_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the highest mean views per video (no minimum size)."""
-    means = agg.mean_by(clean_videos(spark, data_dir), ["category"])
+    means = agg.mean_by(undated_videos(spark, data_dir), ["category"])
     return means.orderBy(F.desc("avg_views"), "category").limit(TOP_CATEGORIES_K)
 
 
@@ -152,7 +157,7 @@ TOP_CATEGORIES_PER_YEAR_SQL = with_clean_videos(
 
 def top_videos_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed videos of each category."""
-    videos = clean_videos(spark, data_dir)
+    videos = undated_videos(spark, data_dir)
     return top_k_per_group(videos, "category", "views", TOP_VIDEOS_PER_CATEGORY_K, ["video_id"], ["category", "video_id", "views"])
 
 
@@ -277,7 +282,7 @@ CATEGORY_RANK_CHANGE_BY_YEAR_SQL = with_clean_videos(
 
 def engagement_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes per view, share of dislikes and comments per thousand views, per category."""
-    videos = clean_videos(spark, data_dir)
+    videos = undated_videos(spark, data_dir)
     sums = videos.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_videos"),
         agg.exact_sum("views").alias("v"),
@@ -311,7 +316,7 @@ def views_band(views: str = "views") -> F.Column:
 
 def views_histogram_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos per category in order-of-magnitude bands of views."""
-    videos = clean_videos(spark, data_dir).withColumn("band", views_band())
+    videos = undated_videos(spark, data_dir).withColumn("band", views_band())
     return agg.count_by(videos, ["category", "band"])
 
 
