@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from vidcat.operators import ingest
+from vidcat.operators import crawl, ingest
 from vidcat.plans import jobs
 from vidcat.sources import text, writers
 from vidcat.streaming import changelog
@@ -165,3 +165,10 @@ def test_change_log_is_found_through_a_file_uri(spark, scratch):
     changelog.batch_writer(f"file:{scratch}/t")(spark.createDataFrame([("a", 1)], "k string, v int"), 0)
     assert changelog.read_changes(spark, f"file:{scratch}/t", "k string, v int").count() == 1
     assert changelog.read_changes(spark, f"file:{scratch}/none", "k string, v int").count() == 0
+
+
+def test_only_manifests_of_string_lists_are_expanded(spark):
+    # Made-up manifest bodies; only the first is well formed.
+    bodies = ['{"_A": ["x/y"], "_B": []}', '{"_A": [1, 2]}', '{"_A": ["x", 3]}', '{"_A": ["x"]} more', '{"_A": "x"}', "[1]", "", None]
+    rows = spark.createDataFrame([("u", b) for b in bodies], "source_url string, body string")
+    assert [(r.vertical, r.block_url) for r in crawl.expand_manifest(rows).collect()] == [("A", crawl.BLOCK_URL_PREFIX + "y.js")]

@@ -52,4 +52,7 @@ def category_items(body: Column | str) -> Column:
 
 
 def manifest_map(body: Column | str) -> Column:
-    return F.from_json(_col(body), MANIFEST_SCHEMA, {"mode": "PERMISSIVE"})
+    """The manifest as a map; NULL unless the body is one JSON object whose values are all lists of strings."""
+    values = F.map_values(_only_value(body, "MAP<STRING, VARIANT>"))
+    text_lists = F.forall(values, lambda v: F.schema_of_variant(v).isin("ARRAY<STRING>", "ARRAY<VOID>"))
+    return F.when(text_lists, _only_value(body, MANIFEST_SCHEMA))
