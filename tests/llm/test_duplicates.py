@@ -77,6 +77,25 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_shingles_see_ascii_space_and_case_only():
+    assert (near_dedup.shingles(" One two\x0b THREE\tfour five  SIX ") == near_dedup.shingles("one two three four five six")).all()
+    for other in ("É b c d e", "é b c d\u00a0e", "é b c de", "é b c e d"):  # a no-break space is part of a word
+        assert near_dedup.shingles(other) != near_dedup.shingles("é b c d e")
+    words = [f"{i:x}" for i in range(100_000)]  # longer than one table of powers
+    assert near_dedup.shingles(" ".join(words)).size == len(words) - 4
+
+
+def test_sketches_estimate_similarity():
+    random = np.random.default_rng(3)
+    for size, shared in ((40, 30), (1000, 750)):
+        sets = [random.integers(0, 2**63, size, np.uint64) * np.uint64(2) for _ in range(200)]
+        rest = (size - shared) // 2
+        a, b = (np.stack([near_dedup.sketch(s) for s in part]) for part in ([s[rest:] for s in sets], [s[:size - rest] for s in sets]))
+        sizes = np.full(200, float(size - rest))
+        found = near_dedup.estimated_similarity(a, b, sizes, sizes)
+        assert abs(found.mean() - (size - 2 * rest) / size) < 0.015 and found.std() < 0.045
+
+
 def test_spanning_forest_connects_what_all_pairs_connect():
     random = np.random.default_rng(1)
     for n in [2, 5, 30] * 20:

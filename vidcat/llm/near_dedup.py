@@ -17,6 +17,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -42,44 +43,54 @@ MARGIN = 4.5  # standard errors of the estimate below the threshold that still g
 
 _RANDOM = np.random.default_rng(20240229)
 _MULTIPLIERS = _RANDOM.integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
-_SEEDS = _RANDOM.integers(0, 2**63, REGISTERS, np.uint64)
-REMEMBERED_WORDS = 200_000
+_SEEDS = _RANDOM.integers(0, 2**32, REGISTERS, np.uint32)
+_FACTORS = _RANDOM.integers(0, 2**31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)  # 32 bits: processors multiply eight at once
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_CODES = _RANDOM.integers(0, 2**63, 256, np.uint64)  # a random number for each byte; A-Z have those of a-z
+_CODES[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a multiplier and of its inverse, modulo 2**64."""
+    base = int(_MULTIPLIERS[-1])
+    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, pow(base, -1, 2**64)))
 
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
-
-_words = _WordHashes()
+def _word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of each word: the polynomial of its bytes, as a difference of running sums over the text."""
+    data = np.frombuffer(b" " + text.encode() + b" ", np.uint8)
+    up, down = _powers(1 << max(16, data.size.bit_length()))
+    space = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    before, last = edges[::2], edges[1::2]
+    sums = np.cumsum(_CODES[data] * up[:data.size])
+    out = (sums[last] - sums[before]) * down[before]
+    return out ^ (out >> np.uint64(32))
 
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct five-word shingles; all its words as one if they are fewer."""
-    words = (text or "").encode().lower().split()  # bytes: lower-cases A-Z and splits at ASCII white space only
-    if len(_words) > REMEMBERED_WORDS:
-        _words.clear()
-    h = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    h = _word_hashes(text or "")
     n = min(SHINGLE_WORDS, h.size)
     out = np.full(h.size - n + 1 if n else 0, n, np.uint64)
     for k in range(n):
         out = (out ^ h[k:h.size - n + 1 + k]) * _MULTIPLIERS[k]
         out ^= out >> np.uint64(31)
-    return np.unique(out)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])] if n else out
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """SetSketch registers of a set of hashes."""
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max)
+    least = np.full(REGISTERS, np.iinfo(np.uint32).max)
+    high = (hashes >> np.uint64(32)).astype(np.uint32)[:, None]
     for at in range(0, hashes.size, 256):  # small enough for the processor's cache
-        mixed = hashes[at:at + 256, None] ^ _SEEDS
-        mixed *= _MULTIPLIERS
+        mixed = high[at:at + 256] ^ _SEEDS
+        mixed *= _FACTORS
         np.minimum(least, mixed.min(axis=0), out=least)
-    unit = (least.astype(np.float64) + 1) / 2.0**64
-    spaced = np.floor(LIMIT / 2 - np.log(-np.log1p(-np.minimum(unit, 1 - 1e-16))) / np.log(BASE))
+    unit = (least + 0.5) / 2.0**32
+    spaced = np.floor(LIMIT / 2 - np.log(-np.log1p(-unit)) / np.log(BASE))
     return np.clip(spaced, 0, LIMIT).astype("<u2")
 
 
@@ -89,7 +100,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            sets = [shingles(t) for t in part["text"].to_pylist()]
+            sets = [shingles(t.as_py()) for t in part["text"]]
             yield pa.record_batch({
                 "doc_id": part["doc_id"],
                 "n_shingles": pa.array([s.size for s in sets], pa.int64()),
