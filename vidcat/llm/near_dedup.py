@@ -206,11 +206,11 @@ def _candidates(sets: DataFrame, first: int, last: int, threshold: float) -> Dat
         F.sequence(F.lit(first), F.lit(last - 1)),
         lambda band: F.xxhash64(band, F.col("registers").substr(band * width + 1, F.lit(width))),
     ))
-    keys = sets.select("doc_id", "component", bucket.alias("bucket"))
+    keys = ScratchTable(sets.select("doc_id", "component", bucket.alias("bucket")), "band-keys").df
     shared = keys.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("head"), F.min("component").alias("low"), F.max("component").alias("high")
     ).filter("low < high")
-    members = keys.join(shared.select("bucket", "n", "head"), "bucket")
+    members = ScratchTable(keys.join(shared.select("bucket", "n", "head"), "bucket"), "band-members").df
     salt = F.pmod(F.xxhash64("bucket", "doc_id"), F.ceil(F.col("n") / BLOCK))
     rows = members.select("doc_id", "component", F.xxhash64("bucket", salt).alias("block")).join(
         sets.select("doc_id", "registers", "n_shingles"), "doc_id"
