@@ -268,15 +268,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, id_column: str = "
         sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "registers")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets",
     ).df
-    links, labels = None, None
+    labels = None
     for first, last in ROUNDS:
         known = sets.withColumn("component", F.col("doc_id"))
         if labels is not None:
             known = sets.join(labels, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = ScratchTable(_candidates(known, first, last, threshold), "pairs").df
         found = _verify(pairs, docs, threshold)
-        links = ScratchTable(found if links is None else links.unionByName(found), "links").df
-        labels = link_components(links)
+        if labels is not None:  # stars of the components so far: few steps are left to do
+            found = found.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        labels = link_components(found)
     named = sets.join(labels, F.col("doc_id") == F.col("node"), "left").filter("component IS NOT NULL OR copies > 1").select(
         "set_key", F.coalesce("component", "doc_id").alias("found")
     )
