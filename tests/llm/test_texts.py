@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import sf_dir
 from vidcat.llm import fingerprints, language, licenses, mixing, packing, quality, queries, training_order, url_filter
 from vidcat.llm.tokens import byte_encoding, word_encoder
@@ -163,3 +164,13 @@ def test_mixing_meets_the_targets(spark, odd, empty):
     assert mixing.mix_documents(odd, labelled, mixing.TARGET_SHARES).count() == odd.count()
     assert mixing.mix_documents(empty, labelled, mixing.TARGET_SHARES).count() == 0
     assert mixing.mix_documents(odd, labelled.limit(0), mixing.TARGET_SHARES).filter("copies = 1").count() == odd.count()
+
+
+def test_clean_documents_stay_where_toxic_ones_are_rare(spark):
+    data = sf_dir("sf0.01")
+    docs, labels = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("documents", "labels"))
+    domains = mixing.label_domains(labels)
+    rare = docs.join(domains.filter("domain = 'toxic' AND doc_id % 40 > 0"), "doc_id", "left_anti")
+    clean = domains.filter("domain = 'clean'")
+    kept = corpus_pipeline.target_mixture(spark, rare, data)
+    assert kept.join(clean, "doc_id").count() >= 0.95 * rare.join(clean, "doc_id").count()

@@ -9,7 +9,7 @@ numbers: no rate is stored, and every iteration is one distributed sum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -69,11 +69,15 @@ def _rates(membership: np.ndarray, gradients: list[np.ndarray], most: float) ->
     return rate
 
 
-def fit_rates(scored: DataFrame, domains: list[str], shares: Mapping[str, float], most: float = 1.0, iterations: int = 25, tolerance: float = 2e-3) -> Column:
+def fit_rates(
+    scored: DataFrame, domains: list[str], shares: Mapping[str, float], most: float = 1.0,
+    limited: Collection[str] = (), iterations: int = 25, tolerance: float = 2e-3,
+) -> Column:
     """The rate column for rows of (tokens, membership).
 
     The total is the largest at which no domain has to supply more than `most`
-    times its tokens.  Steps are scaled by each domain's size, which keeps them
+    times its tokens.  The shares of `limited` domains are upper limits: if they
+    have fewer tokens, they supply those and the total stays.  Steps are scaled by each domain's size, which keeps them
     stable; they end when all domains are within `tolerance` of the total.
     """
     gradients: list[np.ndarray] = []
@@ -92,9 +96,10 @@ def fit_rates(scored: DataFrame, domains: list[str], shares: Mapping[str, float]
 
     have = now = totals()
     wanted = np.array([shares.get(d, 0.0) for d in domains])
-    total = min((most * h / w for h, w in zip(have, wanted, strict=True) if w > 0), default=0.0)
-    while total > 0 and len(gradients) < iterations and np.abs(now - wanted * total).max() > tolerance * total:
-        gradients.append((now - wanted * total) / np.maximum(have, 1e-9))
+    total = min((most * h / w for d, h, w in zip(domains, have, wanted, strict=True) if w > 0 and d not in limited), default=0.0)
+    target = np.where([d in limited for d in domains], np.minimum(wanted * total, most * have), wanted * total)
+    while total > 0 and len(gradients) < iterations and np.abs(now - target).max() > tolerance * total:
+        gradients.append((now - target) / np.maximum(have, 1e-9))
         now = totals()
 
     @F.pandas_udf(T.DoubleType())
@@ -111,12 +116,14 @@ def score_domains(docs: DataFrame, model: LogisticRegressionModel) -> ScratchTab
     )
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], most: float = 1.0, seed: int = 11) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], most: float = 1.0, limited: Collection[str] = (), seed: int = 11
+) -> DataFrame:
     """`doc_id`, `tokens`, `membership`, `rate` and `copies` of every document, and its other columns.
 
     `copies` is the rate rounded up or down by a hash of id and text, so that
     it is `rate` on average and the same in every run.  Columns of `docs` named
-    like an added one are replaced.  Without labelled documents of two domains every rate is 1.
+    like an added one are replaced.  Shares of `limited` domains are upper limits.  Without labelled documents of two domains every rate is 1.
     """
     docs = docs.drop("tokens", "membership", "rate", "copies", "features")
     model, domains = fit_domains(docs, labelled)
@@ -124,4 +131,4 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, flo
         return docs.withColumn("rate", F.lit(1.0)).withColumn("copies", F.lit(1))
     scored = score_domains(docs, model).df
     unit = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
-    return scored.withColumn("rate", fit_rates(scored, domains, shares, most)).withColumn("copies", F.floor(F.col("rate") + unit).cast("int"))
+    return scored.withColumn("rate", fit_rates(scored, domains, shares, most, limited)).withColumn("copies", F.floor(F.col("rate") + unit).cast("int"))
