@@ -118,6 +118,23 @@ def test_a_dense_group_is_joined_whole(spark):
     assert near_dedup.near_duplicates(docs).select("component_id").distinct().count() == 1
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 50])
+def test_a_family_near_the_threshold_matches_brute_force(spark, monkeypatch, block):
+    # Made up for the test: 300 texts that each change four words of one base text, about 0.7 alike.
+    monkeypatch.setattr(near_dedup, "BLOCK", block)  # small ones deal the family into many parts
+    random = np.random.default_rng(5)
+    texts = []
+    for i in range(300):
+        words = [f"v{n}" for n in range(204)]
+        for k in random.choice(204, 4, replace=False):
+            words[k] = f"{i}-{k}"
+        texts.append((i, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = brute_force(docs.collect())
+    assert 20 < len({component for _, component in expected.values()}) < 280
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(docs).collect()} == expected
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     docs = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "documents.parquet"))
     columns = docs.columns

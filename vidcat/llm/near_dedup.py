@@ -7,16 +7,19 @@
    on, so thousands of copies cost as much as one.
 3. Sets that agree on a whole band of registers meet in a bucket, where a joint
    likelihood over all registers estimates the similarity.  The first bands
-   propose a spanning forest of each bucket's most similar pairs, and its head.
-4. Proposed pairs are confirmed on the full sets.  Later bands only look for
-   partners that the links found so far don't reach yet, and there each set
-   proposes several: a dense group of copies is joined by about as many links
-   as it has members, not by all its pairs.
+   propose a spanning forest of each bucket's most similar pairs, and its head;
+   the full sets confirm them.  This joins most of a dense group by few links.
+4. The buckets of all bands then tell which of the components so far hold
+   similar sketches.  Such components form a cluster, and within a cluster any
+   two sets of different components are compared in full, so no link is lost
+   to the choice of pairs in step 3.
+5. Buckets and clusters too large for one task are dealt into parts, and each
+   two parts are compared in a block of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,11 +36,10 @@ SHINGLE_WORDS = 5
 BANDS, BAND_REGISTERS = 40, 4
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, LIMIT = 1.001, 65_534  # register spacing; largest register value
-# Bands searched per round; what an earlier round has joined is skipped later.
-ROUNDS = ((0, 3), (3, 40))
-BLOCK = 1024  # a larger bucket is dealt into blocks of about so many sets; its head links them
+FIRST_BANDS = 3  # searched for the links that join most of a dense group
+BLOCK = 1024  # a larger bucket or cluster is dealt into parts of about so many sets
+SET_SHINGLES = 512  # a longer set counts as several where full sets are compared
 ALL_PAIRS = 16  # up to so many sets in a block, all its pairs are estimated
-PARTNERS = 4  # partners that a set of a larger block proposes once the first round has joined what it could
 BROADCAST_IDS = 1_000_000
 MARGIN = 4.5  # standard errors of the estimate below the threshold that still get verified
 
@@ -144,46 +146,33 @@ def _spanning_forest(equal: np.ndarray) -> np.ndarray:
     return np.array(pairs, np.int64).reshape(-1, 2)
 
 
-def _closest(registers: np.ndarray, group: np.ndarray, least: int, spanning: bool) -> np.ndarray:
-    """Pairs of one block's rows, of different components, that share most registers.
-
-    Either as few as join the block, or `PARTNERS` for each row.
-    """
-    columns = np.ascontiguousarray(registers.T)
+def _closest(registers: np.ndarray, group: np.ndarray, least: int) -> np.ndarray:
+    """As few pairs as join one block's rows, of different components, by the most equal registers."""
     equal = np.zeros((len(registers), len(registers)), np.uint8)
-    for c in columns:
+    for c in np.ascontiguousarray(registers.T):
         equal += c[:, None] == c[None]
     equal[(group[:, None] == group[None]) | (equal < least)] = 0
-    if spanning:
-        return _spanning_forest(equal)
-    top = min(PARTNERS, len(registers) - 1)
-    best = np.argpartition(equal, -top, axis=1)[:, -top:]
-    i, k = np.nonzero(np.take_along_axis(equal, best, axis=1))
-    return np.stack([i, best[i, k]], axis=1)
+    return _spanning_forest(equal)
 
 
-def _propose(threshold: float, spanning: bool):
-    """Pairs worth verifying, from rows sorted by block."""
-    cut = threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / REGISTERS)
+def _joining_pairs(group: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs of alike rows that join all groups which any alike rows connect.
 
-    def propose(frame: pd.DataFrame) -> pd.DataFrame:
-        registers = np.frombuffer(b"".join(frame["registers"]), "<u2").reshape(len(frame), REGISTERS)
-        block, group, ids = (frame[c].to_numpy() for c in ("block", "component", "doc_id"))
-        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-        sizes = np.diff(np.r_[starts, len(frame)])
-        large = np.repeat(sizes > ALL_PAIRS, sizes)
-        found = [
-            _closest(registers[s:s + n], group[s:s + n], int(cut * REGISTERS), spanning) + s
-            for s, n in zip(starts, sizes, strict=True) if n > ALL_PAIRS
-        ]
-        for step in range(1, ALL_PAIRS):  # small blocks: each row with the next, the one after it, and so on
-            i = np.flatnonzero((block[step:] == block[:-step]) & (group[step:] != group[:-step]) & ~large[step:])
-            found.append(np.stack([i, i + step], axis=1))
-        i, k = np.concatenate(found).T
-        n = frame["n_shingles"].to_numpy(float)
-        good = estimated_similarity(registers[i], registers[k], n[i], n[k]) >= cut
-        pairs = np.unique(np.sort(np.stack([ids[i[good]], ids[k[good]]], axis=1), axis=1), axis=0)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+    `alike(k, others)` compares row k with other rows.  Only rows whose groups
+    aren't joined yet are compared.
+    """
+    group, pairs = group.copy(), []
+    for k in range(len(group) - 1):
+        others = k + 1 + np.flatnonzero(group[k + 1:] != group[k])
+        if others.size and (near := others[alike(k, others)]).size:
+            joined, first = np.unique(group[near], return_index=True)
+            pairs += [(k, i) for i in near[first]]
+            group[np.isin(group, joined)] = group[k]
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
+def _by_block(compare: Callable[[pd.DataFrame], pd.DataFrame]):
+    """`compare` for batches of rows sorted by block, given whole blocks."""
 
     def whole_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -192,48 +181,161 @@ def _propose(threshold: float, spanning: bool):
             last = frame["block"] == frame["block"].iloc[-1]
             rest = frame[last]
             if not last.all():
-                yield propose(frame[~last])
+                yield compare(frame[~last])
         if rest is not None:
-            yield propose(rest)
+            yield compare(rest)
 
     return whole_blocks
 
 
-def _candidates(sets: DataFrame, first: int, last: int, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b) that share a band of first ... last-1, seem similar and aren't joined yet."""
+def _block_starts(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each block of sorted rows starts, and its number of rows."""
+    starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+    return starts, np.diff(np.r_[starts, len(block)])
+
+
+def _propose(threshold: float, first: bool):
+    """Pairs that seem similar: of documents worth verifying at first, of components that may have links later."""
+    cut = threshold - MARGIN * np.sqrt(threshold * (1 - threshold) / REGISTERS)
+    least = int(cut * REGISTERS)
+
+    def propose(frame: pd.DataFrame) -> pd.DataFrame:
+        registers = np.frombuffer(b"".join(frame["registers"]), "<u2").reshape(len(frame), REGISTERS)
+        block, group = frame["block"].to_numpy(), frame["component"].to_numpy()
+        ids = frame["doc_id"].to_numpy() if first else group
+        starts, sizes = _block_starts(block)
+        large = np.repeat(sizes > ALL_PAIRS, sizes)
+        found = []
+        for s, n in zip(starts[sizes > ALL_PAIRS], sizes[sizes > ALL_PAIRS], strict=True):
+            own = registers[s:s + n]
+            found.append(s + (
+                _closest(own, group[s:s + n], least) if first
+                else _joining_pairs(group[s:s + n], lambda k, others, own=own: np.count_nonzero(own[others] == own[k], axis=1) >= least)
+            ))
+        steps = []
+        for step in range(1, ALL_PAIRS):  # small blocks: each row with the next, the one after it, and so on
+            i = np.flatnonzero((block[step:] == block[:-step]) & (group[step:] != group[:-step]) & ~large[step:])
+            steps.append(np.stack([i, i + step], axis=1))
+        i, k = np.concatenate(steps).T
+        n = frame["n_shingles"].to_numpy(float)
+        found.append(np.stack([i, k], axis=1)[estimated_similarity(registers[i], registers[k], n[i], n[k]) >= cut])
+        pairs = np.unique(np.sort(ids[np.concatenate(found)], axis=1), axis=0)
+        return pd.DataFrame(pairs, columns=["a", "b"])
+
+    return _by_block(propose)
+
+
+def _link(threshold: float):
+    """Pairs of documents that join all components of a block which links connect, by their full sets."""
+    percent = round(threshold * 100)
+
+    def link(frame: pd.DataFrame) -> pd.DataFrame:
+        ids, group = frame["doc_id"].to_numpy(), frame["component"].to_numpy()
+        found = []
+        for s, n in zip(*_block_starts(frame["block"].to_numpy()), strict=True):
+            size = np.array([len(x) // 8 for x in frame["s"].iloc[s:s + n]])
+            _, codes = np.unique(np.frombuffer(b"".join(frame["s"].iloc[s:s + n]), np.uint64), return_inverse=True)
+            sets, present = np.split(codes, np.cumsum(size)[:-1]), np.zeros(codes.max() + 1, np.int32)
+
+            def alike(k: int, others: np.ndarray, size=size, sets=sets, present=present) -> np.ndarray:
+                fits = 100 * np.minimum(size[others], size[k]) >= percent * np.maximum(size[others], size[k])
+                if fits.any():
+                    near = others[fits]
+                    present[sets[k]] = 1
+                    shared = np.add.reduceat(present[np.concatenate([sets[i] for i in near])], np.cumsum(size[near]) - size[near])
+                    present[sets[k]] = 0
+                    fits[fits] = 100 * shared >= percent * (size[near] + size[k] - shared)
+                return fits
+
+            found.append(s + _joining_pairs(group[s:s + n], alike))
+        return pd.DataFrame(ids[np.concatenate(found)], columns=["a", "b"])
+
+    return _by_block(link)
+
+
+def _members(sets: DataFrame, bands: int) -> DataFrame:
+    """(key, doc_id, component, load) of each set in the bucket of each of the first bands."""
     width = 2 * BAND_REGISTERS
     bucket = F.explode(F.transform(
-        F.sequence(F.lit(first), F.lit(last - 1)),
+        F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda band: F.xxhash64(band, F.col("registers").substr(band * width + 1, F.lit(width))),
     ))
-    keys = ScratchTable(sets.select("doc_id", "component", bucket.alias("bucket")), "band-keys").df
-    shared = keys.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("head"), F.min("component").alias("low"), F.max("component").alias("high")
+    return sets.select(bucket.alias("key"), "doc_id", "component", F.lit(1).cast("long").alias("load"))
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """The members of keys that hold several components, with the key's total load and its least id as `head`."""
+    rows = ScratchTable(members, "keys").df
+    totals = rows.groupBy("key").agg(
+        F.sum("load").alias("total"), F.min("doc_id").alias("head"), F.min("component").alias("low"), F.max("component").alias("high")
     ).filter("low < high")
-    members = ScratchTable(keys.join(shared.select("bucket", "n", "head"), "bucket"), "band-members").df
-    salt = F.pmod(F.xxhash64("bucket", "doc_id"), F.ceil(F.col("n") / BLOCK))
-    rows = members.select("doc_id", "component", F.xxhash64("bucket", salt).alias("block")).join(
-        sets.select("doc_id", "registers", "n_shingles"), "doc_id"
+    return ScratchTable(rows.join(totals.select("key", "total", "head"), "key"), "members").df
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """(doc_id, component, block): any two members of a key that differ in component meet in a block.
+
+    A large key is dealt into parts, a large component's members apart from
+    the others, and each two parts are a block unless one component fills both.
+    """
+    large = members.filter(f"total > {BLOCK}")
+    own = large.groupBy("key", "component").agg(F.sum("load").alias("own")).withColumn("owner", F.expr(f"if(own > {BLOCK}, component, null)"))
+    dealt = own.groupBy("key", "owner").agg(F.ceil(F.sum("own") / BLOCK).alias("parts"))
+    part = F.xxhash64("key", "owner", "salt").alias("part")
+    parts = dealt.withColumn("salt", F.explode(F.expr("sequence(0L, parts - 1)"))).select("key", "owner", part)
+    pairs = parts.join(parts.toDF("key", "other_owner", "other"), "key").filter("part < other AND coalesce(owner <> other_owner, true)")
+    blocks = pairs.select(F.xxhash64("part", "other").alias("block"), F.explode(F.array("part", "other")).alias("part"))
+    owners = own.alias("o").join(dealt.alias("d"), F.expr("o.key = d.key AND o.owner <=> d.owner")).select("o.key", "o.component", "o.owner", "d.parts")
+    rows = large.join(owners, ["key", "component"]).withColumn("salt", F.expr("pmod(xxhash64(key, doc_id), parts)"))
+    return members.filter(f"total <= {BLOCK}").select("doc_id", "component", F.col("key").alias("block")).unionByName(
+        rows.select("doc_id", "component", part).join(blocks, "part").select("doc_id", "component", "block")
     )
-    alike = rows.repartition("block").sortWithinPartitions("block").mapInPandas(_propose(threshold, first == 0), "a long, b long")
-    heads = members.filter(f"n > {BLOCK} AND head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+
+
+def _similar(blocks: DataFrame, sets: DataFrame, threshold: float, first: bool) -> DataFrame:
+    """Pairs (a, b) that seem similar within a block."""
+    rows = blocks.join(sets.select("doc_id", "registers", "n_shingles"), "doc_id")
+    return rows.repartition("block").sortWithinPartitions("block").mapInPandas(_propose(threshold, first), "a long, b long")
+
+
+def _first_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs of documents that join most of what the first bands can; each needs to be verified."""
+    members = _shared(_members(sets, FIRST_BANDS))
+    salt = F.pmod(F.xxhash64("key", "doc_id"), F.ceil(F.col("total") / BLOCK))
+    alike = _similar(members.select("doc_id", "component", F.xxhash64("key", salt).alias("block")), sets, threshold, True)
+    heads = members.filter(f"total > {BLOCK} AND head <> doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     return alike.unionByName(heads).distinct()
 
 
+def _remaining_links(sets: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between the components of `sets`, enough to join all that have any."""
+    similar = ScratchTable(_similar(_blocks(_shared(_members(sets, BANDS))), sets, threshold, False).distinct(), "similar").df
+    clusters = link_components(similar).select(F.col("node").alias("component"), F.col("component").alias("key"))
+    load = F.ceil(F.col("n_shingles") / SET_SHINGLES)
+    members = _shared(sets.join(clusters, "component").select("key", "doc_id", "component", load.alias("load")))
+    rows = _blocks(members).join(_full_sets(docs, members.select("doc_id")).filter("length(s) > 0"), "doc_id")
+    return rows.repartition("block").sortWithinPartitions("block").mapInPandas(_link(threshold), "a long, b long")
+
+
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on doc_id; the ids are broadcast only if they are few."""
     few = ids.count() <= BROADCAST_IDS
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are at least `threshold` alike."""
-    percent = round(threshold * 100)
-
+def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, s): the shingle sets of the documents with these ids."""
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).tobytes())
 
+    return ScratchTable(_with_ids(docs, ids, "left_semi").select("doc_id", full_set("text").alias("s")), "shingle-sets").df
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose full shingle sets are at least `threshold` alike."""
+    percent = round(threshold * 100)
+
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         def enough(x: bytes, y: bytes) -> bool:
@@ -245,7 +347,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
         return pd.Series([enough(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = ScratchTable(_with_ids(docs, wanted, "left_semi").select("doc_id", full_set("text").alias("s")), "shingle-sets").df
+    sets = _full_sets(docs, wanted)
     of = {end: sets.select(F.col("doc_id").alias(end), F.col("s").alias(f"s{end}")) for end in ("a", "b")}
     return pairs.join(of["a"], "a").join(of["b"], "b").filter(alike("sa", "sb")).select("a", "b")
 
@@ -268,16 +370,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, id_column: str = "
         sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "registers")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets",
     ).df
-    labels = None
-    for first, last in ROUNDS:
-        known = sets.withColumn("component", F.col("doc_id"))
-        if labels is not None:
-            known = sets.join(labels, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = ScratchTable(_candidates(known, first, last, threshold), "pairs").df
-        found = _verify(pairs, docs, threshold)
-        if labels is not None:  # stars of the components so far: few steps are left to do
-            found = found.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        labels = link_components(found)
+    pairs = ScratchTable(_first_pairs(sets.withColumn("component", F.col("doc_id")), threshold), "pairs").df
+    labels = link_components(_verify(pairs, docs, threshold))
+    known = sets.join(labels, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    stars = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))  # few steps are left to do from these
+    labels = link_components(_remaining_links(known, docs, threshold).unionByName(stars))
     named = sets.join(labels, F.col("doc_id") == F.col("node"), "left").filter("component IS NOT NULL OR copies > 1").select(
         "set_key", F.coalesce("component", "doc_id").alias("found")
     )
