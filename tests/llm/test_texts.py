@@ -120,6 +120,13 @@ def test_license_notices(spark, odd):
     assert licenses.scan_licenses(odd).filter("license IS NOT NULL").count() == 0
 
 
+def test_wrapped_license_notice_inside_a_paragraph(spark):
+    # Made up for the test.
+    text = "Some ten other words stand here before the notice itself. This work is licensed under the\nGNU General Public License, version 3. More words."
+    row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.license, row.dice) == ("GPL-3.0", 1.0)
+
+
 def test_url_parts_rules_and_verdicts(spark):
     # Made up for the test.
     cases = {

@@ -58,7 +58,10 @@ def license_matches(text: Column, notices: dict[str, list[str]] | None = None, t
     sizes = [len(b) for _, b in templates]
     ratio = threshold / (2 - threshold)
     low, high = min(sizes) * ratio, max(sizes) / ratio
-    units = F.array_distinct(F.concat(F.split(text, r"(?<=[.!?])\s+|\n+"), F.split(text, r"\n\s*\n")))
+    # Lines, sentences that may run over several lines, and paragraphs.
+    units = F.array_distinct(F.concat(
+        F.split(text, r"(?<=[.!?])\s+|\n+"), F.split(text, r"(?<=[.!?])\s+|:\s*\n|\n\s*\n"), F.split(text, r"\n\s*\n")
+    ))
 
     def bigrams(unit: Column) -> Column:
         words = F.filter(F.split(F.lower(unit), "[^a-z0-9]+"), lambda w: w != "")
