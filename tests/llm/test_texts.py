@@ -127,6 +127,36 @@ def test_wrapped_license_notice_inside_a_paragraph(spark):
     assert (row.license, row.dice) == ("GPL-3.0", 1.0)
 
 
+def test_full_license_texts_inside_documents(spark):
+    # Made up for the test: licence texts as files hold them, between other words.
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    clause = """
+3. Neither the name of Example Labs nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission."""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    texts = [f"A story comes first. It is long.\n\n{t}\n\nThen the story goes on." for t in (mit, bsd, bsd + clause, isc)]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["ISC"]]
+
+
 def test_url_parts_rules_and_verdicts(spark):
     # Made up for the test.
     cases = {
