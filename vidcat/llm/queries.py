@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidcat.llm import (
-    exact_dedup, fingerprints, language, licenses, mixing, near_dedup, packing, quality, training_order, url_filter,
+    exact_dedup, fingerprints, language, licenses, mixing, near_dedup, packing, phrases, quality, training_order, url_filter,
 )
+from vidcat.llm import personal_data as personal
 from vidcat.sources.scratch import scratch_path
 from vidcat.sources.tables import read_table
 
@@ -97,3 +98,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return fingerprints.document_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data lies in every document, and how much there is of each kind."""
+    found = personal.find_personal_data(read_table(spark, data_dir, "documents"), name="spans")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal.CERTAIN_KINDS]
+    certain = of(*personal.CERTAIN_KINDS)
+    return found.select("doc_id", *counts, F.sha2(personal.span_text(certain), 256).alias("base_sha256"), personal.span_text("spans").alias("spans"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
