@@ -11,6 +11,7 @@ import pandas as pd
 TABLES = (
     "documents",
     "video_lines", "video_responses", "category_responses", "id_lines", "id_blocks", "vertical_manifests",
+    "fetched_lines", "category_refreshes",
 )
 
 

@@ -53,9 +53,10 @@ def test_year_is_written_year_in_any_session_zone(spark):
 
 
 def test_strict_mode_fails_only_on_read_fields(spark):
-    lines = spark.createDataFrame([("f", 1, "a\tnull\t1\t2\t3\tMusic\t2014-08-18T21:00:01.000Z")], "file_name string, line_no long, value string")
+    lines = spark.createDataFrame([("f", 1, "a\tmany\tnull\t2\t3\tMusic\tnull")], "file_name string, line_no long, value string")
     strict = parse_lines(lines, on_error="fail")
-    assert strict.select("likes", "category").collect()[0]["likes"] == 1
+    # The text `null` stands for a hidden value, which is no error.
+    assert tuple(strict.select("likes", "dislikes", "published_at").first()) == (None, 2, None)
     with pytest.raises(Exception, match="malformed views"):
         strict.select("views").collect()
 

@@ -1,5 +1,6 @@
 """Round trips of the jobs that read folders and write outputs, on rows built here."""
 
+import datetime as dt
 import glob
 import os
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vidcat.operators import crawl, ingest
+from vidcat.operators.cleaning import VIDEO_SCHEMA
 from vidcat.plans import jobs
 from vidcat.sources import text, writers
 from vidcat.streaming import changelog
@@ -172,3 +174,20 @@ def test_only_manifests_of_string_lists_are_expanded(spark):
     bodies = ['{"_A": ["x/y"], "_B": []}', '{"_A": [1, 2]}', '{"_A": ["x", 3]}', '{"_A": ["x"]} more', '{"_A": "x"}', "[1]", "", None]
     rows = spark.createDataFrame([("u", b) for b in bodies], "source_url string, body string")
     assert [(r.vertical, r.block_url) for r in crawl.expand_manifest(rows).collect()] == [("A", crawl.BLOCK_URL_PREFIX + "y.js")]
+
+
+def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
+    def rows(*items):
+        made = [(f"vid{i:08d}", views, None, 0, 0, "Music", None, dt.datetime(2017, 12, day)) for i, views, day in items]
+        return spark.createDataFrame(made, VIDEO_SCHEMA + ", fetched_at timestamp")
+
+    table = os.path.join(scratch, "videos")
+    jobs.upsert(spark, table, rows(*[(i, i, 1) for i in range(500)]))
+    files = set(glob.glob(os.path.join(table, "version=*", "bucket=*", "part-*")))
+    for _ in range(2):  # the second run changes nothing
+        assert jobs.upsert(spark, table, rows((7, 1000, 3), (7, 2000, 2), (900, 5, 2))) == 2
+        found = {r.video_id: r.views for r in jobs.current_videos(spark, table).read().collect()}
+        assert found == {f"vid{i:08d}": i for i in range(500)} | {"vid00000007": 1000, "vid00000900": 5}
+    assert len(set(glob.glob(os.path.join(table, "version=1", "bucket=*")))) == 2
+    assert files <= set(glob.glob(os.path.join(table, "version=*", "bucket=*", "part-*")))
+    assert len(jobs.current_videos(spark, table).replaced_folders()) == 4

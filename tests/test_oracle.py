@@ -6,7 +6,8 @@ import pytest
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
-from vidcat.plans import crawl, raw_lines, reports, responses
+from vidcat.plans import crawl, history, raw_lines, reports, responses
+from vidcat.streaming import replay
 
 PAIRS = {
     "clean_video_lines": (reports.clean_video_lines, reports.CLEAN_VIDEO_LINES_SQL),
@@ -67,6 +68,13 @@ PAIRS = {
     "crawl_diff_by_vertical": (crawl.crawl_diff_by_vertical, crawl.CRAWL_DIFF_BY_VERTICAL_SQL),
     "block_download_audit": (crawl.block_download_audit, crawl.BLOCK_DOWNLOAD_AUDIT_SQL),
     "batch_video_ids": (crawl.batch_video_ids, crawl.BATCH_VIDEO_IDS_SQL),
+    "stream_clean_video_lines": (replay.stream_clean_video_lines, replay.STREAM_CLEAN_VIDEO_LINES_SQL),
+    "compact_video_changes": (replay.compact_video_changes, replay.COMPACT_VIDEO_CHANGES_SQL),
+    "stream_category_counts": (replay.stream_category_counts, replay.STREAM_CATEGORY_COUNTS_SQL),
+    "stream_ingest_responses": (replay.stream_ingest_responses, replay.STREAM_INGEST_RESPONSES_SQL),
+    "stream_items_per_hour": (replay.stream_items_per_hour, replay.STREAM_ITEMS_PER_HOUR_SQL),
+    "title_at_fetch_time": (history.title_at_fetch_time, history.TITLE_AT_FETCH_TIME_SQL),
+    "build_video_history": (history.build_video_history, history.BUILD_VIDEO_HISTORY_SQL),
     "category_title_history": (crawl.category_title_history, crawl.CATEGORY_TITLE_HISTORY_SQL),
 }
 

@@ -70,15 +70,16 @@ def is_integer_text(text: Column | str) -> Column:
 def parse_count(text: Column | str, on_error: str = "null", name: str = "counter") -> Column:
     """A decimal-integer field as BIGINT.
 
-    `on_error='null'` gives NULL for anything that is not a decimal integer
-    (such as the text `null`); `on_error='fail'` raises inside this column's
-    own expression, so a job fails only when it actually reads the field.
+    `on_error='null'` gives NULL for anything that is not a decimal integer;
+    `on_error='fail'` raises inside this column's own expression, so a job
+    fails only when it actually reads the field.  The text `null` is how the
+    fetcher writes a hidden counter, and gives NULL either way.
     """
     text = _col(text)
     good = is_integer_text(text)
     value = text.try_cast("bigint")
     if on_error == "fail":
-        return F.when(good & value.isNotNull(), value).otherwise(
+        return F.when(good & value.isNotNull(), value).when(text == "null", None).otherwise(
             F.raise_error(F.concat(F.lit(f"malformed {name}: "), F.coalesce(text, F.lit("<missing>"))))
         )
     if on_error != "null":
@@ -96,14 +97,14 @@ def parse_published_at(text: Column | str, on_error: str = "null", name: str = "
     The `Z` or offset is dropped and not applied, so the result is the clock
     time as written; the calendar year is then the year as written.  Anything
     that is not such an instant, including an impossible date, gives NULL
-    (or raises with `on_error='fail'`).
+    (or raises with `on_error='fail'`, unless it is the text `null`).
     """
     text = _col(text)
     # One regex pass: the extract is empty unless the whole text matches.
     clock = F.regexp_extract(text, RFC3339_PATTERN, 1)
     value = F.when(clock != "", clock.try_cast("timestamp_ntz"))
     if on_error == "fail":
-        return F.when(value.isNotNull(), value).otherwise(
+        return F.when(value.isNotNull(), value).when(text == "null", None).otherwise(
             F.raise_error(F.concat(F.lit(f"malformed {name}: "), F.coalesce(text, F.lit("<missing>"))))
         )
     if on_error != "null":

@@ -42,13 +42,25 @@ def has_items_key(body: Column | str) -> Column:
     return whole & F.coalesce(F.array_contains(top_level_keys(body), "items"), F.lit(False))
 
 
+def _items(body: Column | str, schema: str) -> Column:
+    return _only_value(body, f"STRUCT<{schema.replace('items ', 'items: ', 1)}>").getField("items")
+
+
 def video_items(body: Column | str) -> Column:
     """The `items` array of a video answer; NULL for NULL, invalid or item-less bodies."""
-    return _only_value(body, f"STRUCT<{VIDEO_RESPONSE_SCHEMA.replace('items ', 'items: ', 1)}>").getField("items")
+    return _items(body, VIDEO_RESPONSE_SCHEMA)
 
 
 def category_items(body: Column | str) -> Column:
-    return F.from_json(_col(body), CATEGORY_RESPONSE_SCHEMA, {"mode": "PERMISSIVE"}).getField("items")
+    """The `items` array of a category answer; NULL for NULL, invalid or item-less bodies."""
+    return _items(body, CATEGORY_RESPONSE_SCHEMA)
+
+
+def title_map(items: Column) -> Column:
+    """Category id to title of one answer's items: the last entry of an id counts, even if its title is NULL."""
+    ids = F.transform(items, lambda it: it["id"])
+    last = F.filter(items, lambda it, i: it["id"].isNotNull() & ~F.array_contains(F.slice(ids, i + 2, F.size(ids)), it["id"]).eqNullSafe(True))
+    return F.map_from_entries(F.transform(last, lambda it: F.struct(it["id"], it["snippet"]["title"])))
 
 
 def manifest_map(body: Column | str) -> Column:

@@ -25,13 +25,13 @@ CATEGORY_REGION = "US"
 _EDGE_SPACE = r"^\s+|\s+\z"
 
 
-def flatten_video_responses(responses: DataFrame) -> DataFrame:
-    """One typed row per item of every stored video answer.
+def flatten_video_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per item of every stored video answer, with the answer's columns `keep`.
 
     NULL, invalid, error and item-less bodies give no rows; absent counters
     stay NULL and unknown category ids are kept.
     """
-    exploded = responses.select("file_no", "fetched_at", F.explode(video_items("body")).alias("it"))
+    exploded = responses.select("file_no", "fetched_at", *keep, F.explode(video_items("body")).alias("it"))
     it = F.col("it")
     stats = it.getField("statistics")
     snippet = it.getField("snippet")
@@ -45,6 +45,7 @@ def flatten_video_responses(responses: DataFrame) -> DataFrame:
         parse_count(stats.getField("commentCount")).alias("comments"),
         snippet.getField("categoryId").alias("category_id"),
         parse_published_at(snippet.getField("publishedAt")).alias("published_at"),
+        *keep,
     )
 
 

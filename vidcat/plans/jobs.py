@@ -13,12 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidcat.functions.fields import COUNTERS
 from vidcat.functions.payloads import has_items_key
 from vidcat.functions.render import video_tsv_line
-from vidcat.operators import audit, crawl, ingest
-from vidcat.operators.cleaning import clean_lines
+from vidcat.operators import audit, crawl, history, ingest
+from vidcat.operators.cleaning import VIDEO_SCHEMA, clean_lines
 from vidcat.plans.raw_lines import PREVIEW_ROWS
 from vidcat.sources import text, writers
+from vidcat.sources.versions import BucketedTable
 
 log = logging.getLogger("vidcat")
 
@@ -142,15 +144,46 @@ def build_table(spark: SparkSession, responses_path: str, categories_path: str,
     return {"rows_written": n, "items_dropped": n_unknown}
 
 
-def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, output_dir: str) -> int:
-    """Merge updates (with `fetched_at`) into a table, writing the merged table to `output_dir`.
+def current_videos(spark: SparkSession, table_dir: str) -> BucketedTable:
+    """The video table that `upsert` keeps: `.read()` gives its rows, `.replaced_folders()` what may be removed."""
+    return BucketedTable(spark, table_dir, "video_id", VIDEO_SCHEMA)
 
-    Rerunning with the same updates rewrites the same rows, so a stopped run
-    can simply be started again.
+
+def upsert(spark: SparkSession, table_dir: str, updates: DataFrame) -> int:
+    """Merge updates (with `fetched_at`) into the stored video table; returns the buckets rewritten.
+
+    A video's latest update replaces its row, new videos are added and all
+    other buckets stay as they are.  A stopped run changes nothing and can be
+    started again; the same updates once more give the same table.
     """
-    merged = ingest.upsert(spark.read.parquet(table_dir), updates)
-    writers.write_table(merged, output_dir, table_dir)
-    return spark.read.parquet(output_dir).count()
+    return current_videos(spark, table_dir).merge(updates, ingest.upsert)
+
+
+OBSERVATION_SCHEMA = "video_id STRING, fetched_at TIMESTAMP, views BIGINT, likes BIGINT, dislikes BIGINT, comments BIGINT, changed BOOLEAN, valid_to TIMESTAMP"
+
+
+def _observations(spark: SparkSession, table_dir: str) -> BucketedTable:
+    return BucketedTable(spark, table_dir, "video_id", OBSERVATION_SCHEMA)
+
+
+def add_to_history(spark: SparkSession, responses_path: str, table_dir: str) -> int:
+    """Add stored answers to the history of videos, whenever they were fetched; returns the buckets rewritten.
+
+    The table keeps every fetch, also of unchanged statistics: a late answer
+    in between can turn such a fetch into a change.  So any order of adding
+    gives the history that building it anew would.
+    """
+    def combined(old: DataFrame, fresh: DataFrame) -> DataFrame:
+        return history.mark_changes(history.states_over_time(old.select(*fresh.columns).unionByName(fresh)))
+
+    writers.check_output(table_dir, responses_path)
+    items = ingest.flatten_video_responses(spark.read.parquet(responses_path)).filter("video_id IS NOT NULL")
+    return _observations(spark, table_dir).merge(items.select("video_id", "fetched_at", *COUNTERS), combined)
+
+
+def video_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored history: one row per lasting state of a video."""
+    return history.history(_observations(spark, table_dir).read())
 
 
 class ValidationError(RuntimeError):

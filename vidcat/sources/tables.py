@@ -14,6 +14,8 @@ CATALOGUE_TABLES = (
     "id_lines",
     "id_blocks",
     "vertical_manifests",
+    "fetched_lines",
+    "category_refreshes",
 )
 
 

@@ -10,10 +10,9 @@ from vidcat.functions.payloads import has_items_key, video_items
 from vidcat.operators.cleaning import SURVIVOR_ORDER, VIDEO_COLUMNS, VIDEO_SCHEMA, fill_null_counts, filter_exact_arity, parse_lines
 from vidcat.operators.ingest import attach_category, flatten_video_responses
 from vidcat.functions.fields import field_at, split_fields
-from vidcat.streaming.changelog import batch_writer, current_rows, latest_per_key
+from vidcat.streaming.changelog import batch_writer, current_rows, fold_changes
 
 RESPONSE_SOURCE_SCHEMA = "file_no BIGINT, id_file STRING, fetched_at TIMESTAMP, requested STRING, body STRING"
-LATE_DATA_HORIZON = "3 days"
 
 
 def _use_rocksdb_state(spark: SparkSession) -> None:
@@ -73,7 +72,12 @@ def start_clean_video_lines(spark: SparkSession, source_dir: str, table_dir: str
 
 def clean_video_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current clean video table kept by `start_clean_video_lines`."""
-    return current_rows(spark, table_dir, VIDEO_SCHEMA, ["video_id"], SURVIVOR_ORDER, VIDEO_COLUMNS)
+    return current_rows(spark, table_dir, VIDEO_SCHEMA, "video_id", SURVIVOR_ORDER, VIDEO_COLUMNS)
+
+
+def fold_clean_video_table(spark: SparkSession, table_dir: str) -> int:
+    """Fold the stream's finished batches into the stored table, also while it runs; returns their number."""
+    return fold_changes(spark, table_dir, VIDEO_SCHEMA, "video_id", SURVIVOR_ORDER)
 
 
 # --- latest fetched statistics from arriving answers ---------------------------------------
@@ -104,7 +108,7 @@ def start_ingest_responses(spark: SparkSession, source_dir: str, categories: Dat
 
 def latest_video_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current table kept by `start_ingest_responses`."""
-    return current_rows(spark, table_dir, LATEST_SCHEMA, ["video_id"], LATEST_ORDER, ("video_id", *LATEST_ORDER)).select(*VIDEO_COLUMNS)
+    return current_rows(spark, table_dir, LATEST_SCHEMA, "video_id", LATEST_ORDER, VIDEO_COLUMNS)
 
 
 # --- live distinct videos per category --------------------------------------------------------
@@ -125,22 +129,20 @@ def start_category_counts(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def category_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return latest_per_key(spark, table_dir, "category STRING, n_videos BIGINT", ["category"], ["category", "n_videos"])
+    return current_rows(spark, table_dir, "category STRING, n_videos BIGINT", "category", ["batch_id"], ["category", "n_videos"])
 
 
 # --- answers and items per fetch hour, late answers included ------------------------------------
 
 def start_items_per_hour(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                         late_horizon: str = LATE_DATA_HORIZON) -> StreamingQuery:
-    """Answers and items per UTC hour of fetch time.
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Answers and items per UTC hour of fetch time, however late an answer arrives.
 
-    The watermark keeps each hour's window open for `late_horizon` of fetch
-    time after the latest answer seen, so retried answers that arrive days
-    later still land in their own hour; older windows leave the state.
+    There is no watermark, so no hour is ever closed.  The state holds two
+    numbers per hour with an answer: under 9,000 rows for a year of fetching.
     """
     _use_rocksdb_state(spark)
-    answers = response_stream(spark, source_dir, max_files_per_trigger).withWatermark("fetched_at", late_horizon)
+    answers = response_stream(spark, source_dir, max_files_per_trigger)
     n_items = F.size(F.coalesce(video_items("body"), F.array()))
     windows = answers.groupBy(F.window("fetched_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_responses"), F.sum(n_items).cast("bigint").alias("n_items")
@@ -154,4 +156,4 @@ def start_items_per_hour(spark: SparkSession, source_dir: str, table_dir: str, c
 def items_per_hour(spark: SparkSession, table_dir: str) -> DataFrame:
     cols = ["window_start", "window_end", "n_responses", "n_items"]
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, n_responses BIGINT, n_items BIGINT"
-    return latest_per_key(spark, table_dir, schema, ["window_start"], cols)
+    return current_rows(spark, table_dir, schema, "window_start", ["batch_id"], cols)
