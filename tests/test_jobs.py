@@ -75,7 +75,12 @@ def test_reports_text(spark, raw_folder, scratch):
     table = os.path.join(scratch, "clean")
     jobs.clean(spark, raw_folder, table)
     root = os.path.join(scratch, "reports")
-    jobs.reports(spark, spark.read.parquet(table), root, table)
+    os.makedirs(os.path.join(root, "other"))
+    written = jobs.reports(spark, table, root)
+    assert len(written) == 9 and written["top_viewed_videos"] == (3, 3) and written["top_videos_per_year"] == (3, 3)
+    assert os.path.exists(os.path.join(root, "other"))
+    per_year = [r["value"] for r in spark.read.text(os.path.join(root, "top_categories_per_year")).collect()]
+    assert per_year == ["(2014,1,Music & Audio,10.0)", "(2015,1,Café,7.0)", "(2016,1,Film/Animation,3.064810673E9)"]
     viewed = [r["value"] for r in spark.read.text(os.path.join(root, "top_viewed_videos")).collect()]
     assert viewed == ["(3064810673,vid00000002)", "(10,vid00000001)", "(7,vid00000003)"]
     liked = [r["value"] for r in spark.read.text(os.path.join(root, "top_liked_videos")).collect()]
@@ -191,3 +196,48 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert len(set(glob.glob(os.path.join(table, "version=1", "bucket=*")))) == 2
     assert files <= set(glob.glob(os.path.join(table, "version=*", "bucket=*", "part-*")))
     assert len(jobs.current_videos(spark, table).replaced_folders()) == 4
+
+
+def test_five_small_files_become_five(spark, scratch):
+    raw, out = os.path.join(scratch, "raw"), os.path.join(scratch, "out")
+    os.makedirs(raw)
+    for i in range(5):
+        with open(os.path.join(raw, f"{i}.txt"), "w") as f:
+            f.write(f"{2 * i}\n{2 * i + 1}\n")
+    jobs.compact(spark, raw, out, 5)
+    files = sorted(glob.glob(os.path.join(out, "part-*")))
+    assert sorted(open(f).read().split() for f in files) == [[str(2 * i), str(2 * i + 1)] for i in range(5)]
+    with pytest.raises(ValueError, match="too few"):
+        jobs.compact(spark, raw, out, 11)
+    assert sorted(glob.glob(os.path.join(out, "part-*"))) == files
+
+
+def test_named_id_lists_are_published_together(spark, scratch):
+    names = ["Arts & Café", "A+B", "Cars/Motors", "100%", "Dr. Who", "a%2Fb"]
+    ids = [(n, f"id{i}-{k}") for i, n in enumerate(names) for k in range(3)]
+    out = os.path.join(scratch, "lists")
+    table = spark.createDataFrame(ids[::-1], "vertical string, video_id string").repartition(4)
+    assert writers.write_named_files(table.filter("vertical = 'A+B'"), out, "vertical", "video_id") is None
+    replaced = writers.write_named_files(table, out, "vertical", "video_id")
+    assert [f for f in os.listdir(replaced) if f[0] != "."] == ["A+B.txt"] and len([f for f in os.listdir(out) if not f.startswith(".")]) == len(names)
+    with open(os.path.join(out, "Arts & Café.txt")) as f:
+        assert f.read() == "id0-0\nid0-1\nid0-2\n"
+    lines = text.read_id_list_files(spark, out).withColumn("line_no", F.lit(1))
+    assert sorted((r.vertical, r.video_id) for r in ingest.read_id_lists(lines).collect()) == sorted(ids)
+    assert sorted(f for f in os.listdir(scratch) if f.startswith("_")) == [os.path.basename(replaced)]
+
+
+def test_planned_requests_ask_for_no_id_twice(spark, scratch):
+    def stored(name, rows, schema):
+        path = os.path.join(scratch, name)
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        return path
+
+    manifests = stored("m", [("u", None, '{"_News": ["/m/aaaa"], "_Arts & Café": ["/m/bbbb"]}')], "source_url string, fetched_at timestamp, body string")
+    when = dt.datetime(2017, 12, 1)
+    blocks = stored("b", [(crawl.BLOCK_URL_PREFIX + f"{t}.js", "x", when, f'p("{t}","{ids}");') for t, ids in (("aaaa", "id01;id02;id03;"), ("bbbb", "id02;id04;id04;"))],
+                    "block_url string, vertical string, fetched_at timestamp, body string")
+    answers = stored("r", [(1, when, '{"items": [{"id": "id03"}]}'), (2, when, None)], "file_no long, fetched_at timestamp, body string")
+    out = os.path.join(scratch, "planned")
+    assert jobs.plan_requests(spark, manifests, blocks, answers, out) == {"verticals": 2, "ids": 3}
+    assert {f: open(os.path.join(out, f)).read().split() for f in os.listdir(out) if f.endswith("txt")} == {"News.txt": ["id01"], "Arts & Café.txt": ["id02", "id04"]}

@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
-from vidcat.plans import crawl, history, raw_lines, reports, responses
+from vidcat.plans import crawl, history, publish, raw_lines, reports, responses
 from vidcat.streaming import replay
 
 PAIRS = {
@@ -73,6 +73,11 @@ PAIRS = {
     "stream_category_counts": (replay.stream_category_counts, replay.STREAM_CATEGORY_COUNTS_SQL),
     "stream_ingest_responses": (replay.stream_ingest_responses, replay.STREAM_INGEST_RESPONSES_SQL),
     "stream_items_per_hour": (replay.stream_items_per_hour, replay.STREAM_ITEMS_PER_HOUR_SQL),
+    "publish_reports": (publish.publish_reports, publish.PUBLISH_REPORTS_SQL),
+    "vertical_overlap": (crawl.vertical_overlap, crawl.VERTICAL_OVERLAP_SQL),
+    "plan_new_crawl_requests": (crawl.plan_new_crawl_requests, crawl.PLAN_NEW_CRAWL_REQUESTS_SQL),
+    "superseded_snapshots_by_file": (raw_lines.superseded_snapshots_by_file, raw_lines.SUPERSEDED_SNAPSHOTS_BY_FILE_SQL),
+    "views_concentration_by_category": (raw_lines.views_concentration_by_category, raw_lines.VIEWS_CONCENTRATION_BY_CATEGORY_SQL),
     "title_at_fetch_time": (history.title_at_fetch_time, history.TITLE_AT_FETCH_TIME_SQL),
     "build_video_history": (history.build_video_history, history.BUILD_VIDEO_HISTORY_SQL),
     "category_title_history": (crawl.category_title_history, crawl.CATEGORY_TITLE_HISTORY_SQL),

@@ -27,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
         "build": ["responses", "categories", "id_lines", "output_dir"],
         "validate": ["table_dir"],
         "scrape": ["manifests", "blocks", "output_dir"],
+        "plan": ["manifests", "blocks", "responses", "output_dir"],
+        "history": ["responses", "history_dir"],
         "refetch": ["id_lines", "responses", "output_dir"],
     }.items():
         sp = sub.add_parser(name)
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     if j == "clean":
         out = jobs.clean(spark, ns.input_dir, ns.output_dir)
     elif j == "reports":
-        out = jobs.reports(spark, spark.read.parquet(ns.table_dir), ns.output_root, ns.table_dir)
+        out = jobs.reports(spark, ns.table_dir, ns.output_root)
     elif j == "views-by-id":
         out = jobs.views_by_video_id(spark, ns.input_dir, ns.output_dir)
     elif j == "audit":
@@ -60,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
         out = jobs.validate(spark, ns.table_dir)
     elif j == "scrape":
         out = jobs.scrape(spark, ns.manifests, ns.blocks, ns.output_dir)
+    elif j == "plan":
+        out = jobs.plan_requests(spark, ns.manifests, ns.blocks, ns.responses, ns.output_dir)
+    elif j == "history":
+        out = jobs.add_to_history(spark, ns.responses, ns.history_dir)
     else:
         out = jobs.refetch(spark, ns.id_lines, ns.responses, ns.output_dir)
     print(json.dumps(out, default=str))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidcat.operators.exact_quantiles import least_share_by_group
+
 # Sketch size for distinct ids: 2^15 registers, a standard deviation of 0.5%.
 DISTINCT_SKETCH_BITS = 15
 # HyperLogLog++ relative standard deviation: a 2% bound is five at 0.4%.
@@ -47,16 +49,12 @@ def heavy_hitters(keys: DataFrame, key: str = "video_id", share: float = HEAVY_S
     )
 
 
-def hash_uniform(col: str, seed: int) -> Column:
-    """A uniform number in [0, 1) from a seeded 64-bit hash of `col`."""
-    return (F.xxhash64(F.col(col), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
-
-
-def sample_by_hash(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
-    """Each row kept with probability `fraction`, decided by a hash of its key.
+def sample_by_group(df: DataFrame, group: str, key: str, share: float, seed: int) -> DataFrame:
+    """A `share` of every group's rows, to within one row: those whose key has the least hashes.
 
     The same seed and input always give the same rows, whatever the
-    partitioning, and every row of a group is equally likely to be chosen,
-    so the sample is stratified in expectation within every group.
+    partitioning, and each row of a group is equally likely to be chosen.
     """
-    return df.filter(hash_uniform(key, seed) < fraction)
+    hashed = df.withColumn("_hash", F.xxhash64(F.col(key), F.lit(seed)))
+    least = least_share_by_group(hashed, group, "_hash", share)
+    return hashed.join(least, group).filter("_hash <= threshold").select(*df.columns)

@@ -12,6 +12,8 @@ from vidcat.functions.fields import (
     parse_published_at,
     split_fields,
 )
+from vidcat.operators.aggregation import safe_ratio
+from vidcat.operators.joins import join_per_key
 
 PUBLICATION_FORMS = ("z_millis", "z_seconds", "offset", "invalid")
 
@@ -112,3 +114,22 @@ def validation_counts(videos: DataFrame) -> DataFrame:
     )
     stacked = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in VALIDATION_RULES)
     return totals.selectExpr(f"stack({len(VALIDATION_RULES)}, {stacked}) AS (rule, n_violations)")
+
+
+def superseded_by_file(lines: DataFrame) -> DataFrame:
+    """Per file: its seven-field lines and those whose id has a line in a later file anywhere.
+
+    Lines are first counted per id and file, so copies cost nothing; ids that
+    are in most files are joined apart from the rest.
+    """
+    snapshots = lines.filter(field_count("value") == 7).groupBy(
+        "file_name", "file_modified", field_at(split_fields("value"), 0).alias("video_id")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    newest = snapshots.groupBy("video_id").agg(F.max("file_modified").alias("newest"), F.count(F.lit(1)).alias("snapshots"))
+    dated = join_per_key(snapshots, newest, "video_id", "snapshots")
+    per_file = dated.groupBy("file_name").agg(
+        F.sum("n").alias("n_lines"), F.coalesce(F.sum(F.when(F.col("file_modified") < F.col("newest"), F.col("n"))), F.lit(0)).alias("n_superseded")
+    )
+    files = lines.select("file_name").distinct().join(per_file, "file_name", "left")
+    n_lines, n_superseded = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n_lines", "n_superseded"))
+    return files.select("file_name", n_lines.alias("n_lines"), n_superseded.alias("n_superseded"), safe_ratio(n_superseded, n_lines).alias("superseded_share"))

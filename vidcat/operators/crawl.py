@@ -148,3 +148,28 @@ def category_title_changes(category_responses: DataFrame) -> DataFrame:
     dated = both.join(seq.select("region_code", "seq", "fetched_at"), ["region_code", "seq"])
     changed = dated.filter(~F.col("old_title").eqNullSafe(F.col("new_title")))
     return changed.select("region_code", "fetched_at", "category_id", "old_title", "new_title")
+
+
+def vertical_overlap(listed: DataFrame) -> DataFrame:
+    """(vertical_a, vertical_b, n_shared, jaccard) of verticals that list the same ids.
+
+    Each id tells the set of verticals that list it.  Few such sets occur, so
+    pairs are made once per set and weighted by its ids, never per id.
+    """
+    sets = listed.groupBy("video_id").agg(F.sort_array(F.collect_set("vertical")).alias("verticals"))
+    weighted = sets.groupBy("verticals").agg(F.count(F.lit(1)).alias("n"))
+    sizes = weighted.select(F.explode("verticals").alias("vertical"), "n").groupBy("vertical").agg(F.sum("n").alias("size"))
+    first = weighted.select("verticals", "n", F.posexplode("verticals").alias("at", "vertical_a"))
+    pairs = first.select("n", "vertical_a", F.explode(F.slice("verticals", F.col("at") + 2, F.size("verticals"))).alias("vertical_b"))
+    shared = pairs.groupBy("vertical_a", "vertical_b").agg(F.sum("n").alias("n_shared"))
+    for side in ("a", "b"):
+        shared = shared.join(sizes.select(F.col("vertical").alias(f"vertical_{side}"), F.col("size").alias(f"size_{side}")), f"vertical_{side}")
+    either = F.col("size_a") + F.col("size_b") - F.col("n_shared")
+    return shared.select("vertical_a", "vertical_b", "n_shared", (F.col("n_shared").cast("double") / either).alias("jaccard"))
+
+
+def unanswered_ids(scraped: DataFrame, items: DataFrame) -> DataFrame:
+    """(vertical, video_id) of scraped ids that no stored answer has, each under the first vertical that lists it."""
+    answered = items.select("video_id").filter("video_id IS NOT NULL").distinct()
+    owner = scraped.groupBy("video_id").agg(F.min("vertical").alias("vertical"))
+    return owner.join(answered, "video_id", "left_anti").select("vertical", "video_id")

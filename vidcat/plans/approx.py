@@ -9,6 +9,7 @@ from vidcat.operators import audit
 from vidcat.operators import ingest as ing
 from vidcat.plans import reports
 from vidcat.sources import tables
+from vidcat.sources.scratch import ScratchTable
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20171201
@@ -43,5 +44,5 @@ def approx_heavy_hitter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_videos_by_category(spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A reproducible 1% sample of clean videos, each equally likely within its category."""
-    return ap.sample_by_hash(reports.clean_videos(spark, data_dir), "video_id", fraction, seed)
+    """A reproducible 1% sample of every category's clean videos, exact to within one video."""
+    return ap.sample_by_group(ScratchTable(reports.clean_videos(spark, data_dir), "videos").df, "category", "video_id", fraction, seed)

@@ -10,6 +10,7 @@ from vidcat.operators import ingest as ing
 from vidcat.operators.components import connected_components
 from vidcat.plans.responses import LISTED_CTE, _with
 from vidcat.sources import tables
+from vidcat.sources.scratch import ScratchTable
 
 
 def expand_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +162,49 @@ WHERE j.old_title IS DISTINCT FROM j.new_title
 
 def block_co_listing_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of ids linked by appearing in the same id block row."""
-    # Each stored row is one node; the edge table is checkpointed before use,
-    # so the generated row ids stay fixed across the rounds.
+    # Each stored row is one node; storing the edges fixes its generated id for every later use.
     blocks = tables.id_blocks(spark, data_dir).select("body").withColumn("row_id", F.monotonically_increasing_id())
-    edges = blocks.select("row_id", F.explode(cr.block_tokens("body")).alias("video_id"))
-    return connected_components(spark, edges, "row_id", "video_id")
+    edges = ScratchTable(blocks.select("row_id", F.explode(cr.block_tokens("body")).alias("video_id")), "block-ids")
+    return connected_components(spark, edges.df, "row_id", "video_id")
+
+
+def vertical_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which verticals list the same videos, so that the crawl fetches them more than once."""
+    return cr.vertical_overlap(ing.read_id_lists(tables.id_lines(spark, data_dir)))
+
+
+VERTICAL_OVERLAP_SQL = _with(LISTED_CTE) + r"""
+, p AS (SELECT DISTINCT vertical, video_id FROM listed), n AS (SELECT vertical, count(*) AS size FROM p GROUP BY 1)
+SELECT s.vertical_a, s.vertical_b, s.n_shared, CAST(s.n_shared AS DOUBLE) / (a.size + b.size - s.n_shared) AS jaccard FROM (
+  SELECT x.vertical AS vertical_a, y.vertical AS vertical_b, count(*) AS n_shared
+  FROM p x JOIN p y ON x.video_id = y.video_id AND x.vertical < y.vertical GROUP BY 1, 2) s
+JOIN n a ON a.vertical = s.vertical_a JOIN n b ON b.vertical = s.vertical_b
+"""
+
+
+def planned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vertical, video_id) that the newer crawl found and no stored answer has."""
+    scraped = cr.scrape_ids(tables.vertical_manifests(spark, data_dir), tables.id_blocks(spark, data_dir))
+    return cr.unanswered_ids(scraped, ing.flatten_video_responses(tables.video_responses(spark, data_dir)))
+
+
+def plan_new_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch requests of fifty ids for everything that the newer crawl found and nobody has fetched."""
+    batches = cr.batch_ids(planned_ids(spark, data_dir), "vertical", spark=spark)
+    return batches.select(F.col("id_file").alias("vertical"), F.col("batch_no").alias("request_no"), "n_ids", "ids")
+
+
+PLAN_NEW_CRAWL_REQUESTS_SQL = r"""
+WITH scraped AS (""" + SCRAPE_VIDEO_IDS_SQL + r"""),
+answered AS (
+  SELECT unnest(from_json(body, '{"items":[{"id":"VARCHAR"}]}').items).id AS video_id
+  FROM video_responses WHERE body IS NOT NULL AND json_valid(body)
+),
+owned AS (
+  SELECT min(vertical) AS vertical, video_id FROM scraped
+  WHERE video_id NOT IN (SELECT video_id FROM answered WHERE video_id IS NOT NULL) GROUP BY video_id
+),
+p AS (SELECT vertical, video_id, row_number() OVER (PARTITION BY vertical ORDER BY video_id) - 1 AS pos FROM owned)
+SELECT vertical, CAST(pos // 50 + 1 AS INTEGER) AS request_no, CAST(count(*) AS INTEGER) AS n_ids, string_agg(video_id, ',' ORDER BY pos) AS ids
+FROM p GROUP BY vertical, pos // 50
+"""

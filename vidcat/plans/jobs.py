@@ -18,17 +18,13 @@ from vidcat.functions.payloads import has_items_key
 from vidcat.functions.render import video_tsv_line
 from vidcat.operators import audit, crawl, history, ingest
 from vidcat.operators.cleaning import VIDEO_SCHEMA, clean_lines
+from vidcat.plans import publish
 from vidcat.plans.raw_lines import PREVIEW_ROWS
 from vidcat.sources import text, writers
 from vidcat.sources.versions import BucketedTable
 
 log = logging.getLogger("vidcat")
 
-REPORT_NAMES = (
-    "top_viewed_videos", "top_liked_videos", "top_disliked_videos", "videos_per_category",
-    "top_years_by_uploads", "top_categories_by_avg_views", "avg_views_by_year_category",
-)
-
 
 def clean(spark: SparkSession, input_dir: str, output_dir: str) -> int:
     """Clean every TSV file under `input_dir` (subfolders included) into a Parquet table."""
@@ -40,34 +36,11 @@ def clean(spark: SparkSession, input_dir: str, output_dir: str) -> int:
     return n
 
 
-def reports(spark: SparkSession, videos: DataFrame, output_root: str, *inputs: str) -> dict[str, int]:
-    """Write the seven published reports, one folder each, ranked ones in rank order in one file."""
-    from vidcat.functions.render import double_text, tuple_line
-    from vidcat.operators import aggregation as agg
-    from vidcat.operators.ranking import top_k
-
-    line = {
-        "top_viewed_videos": lambda: top_k(videos, "views", 20, ["video_id"], ["video_id", "views"]).orderBy("rank")
-        .select(tuple_line(F.col("views"), F.col("video_id")).alias("value")),
-        "top_liked_videos": lambda: top_k(videos, "likes", 20, ["video_id"], ["video_id", "likes"]).orderBy("rank")
-        .select(tuple_line(double_text("likes"), F.col("video_id")).alias("value")),
-        "top_disliked_videos": lambda: top_k(videos, "dislikes", 20, ["video_id"], ["video_id", "dislikes"]).orderBy("rank")
-        .select(tuple_line(double_text("dislikes"), F.col("video_id")).alias("value")),
-        "videos_per_category": lambda: agg.videos_per_category(videos)
-        .select(tuple_line(F.col("category"), F.col("n_videos")).alias("value")),
-        "top_years_by_uploads": lambda: agg.count_by(agg.dated(videos), ["year"]).orderBy(F.desc("n_videos"), "year").limit(10)
-        .select(tuple_line(F.col("n_videos"), F.col("year")).alias("value")),
-        "top_categories_by_avg_views": lambda: agg.mean_by(videos, ["category"]).orderBy(F.desc("avg_views"), "category").limit(10)
-        .select(tuple_line(double_text("avg_views"), F.col("category")).alias("value")),
-        "avg_views_by_year_category": lambda: agg.avg_views_by_year_category(videos)
-        .select(tuple_line(F.col("year"), F.col("category"), double_text("avg_views")).alias("value")),
-    }
-    written = {}
-    for name in REPORT_NAMES:
-        path = os.path.join(output_root, name)
-        df = line[name]()
-        writers.write_lines(df, path, *inputs, single_file=True)
-        written[name] = spark.read.text(path).count()
+def reports(spark: SparkSession, table_dir: str, output_root: str) -> dict[str, tuple[int, int]]:
+    """Write the nine published reports of a clean table; returns records taken in and lines written for each."""
+    written = publish.write_reports(spark.read.parquet(table_dir), output_root, table_dir)
+    for name, (records, lines) in written.items():
+        log.info("%s: %d records processed, %d lines written", name, records, lines)
     return written
 
 
@@ -224,3 +197,14 @@ def refetch(spark: SparkSession, id_lines_path: str, responses_path: str, output
     answered = ingest.answered_ids(ingest.flatten_video_responses(spark.read.parquet(responses_path)))
     missing = listed.distinct().join(answered, "video_id", "left_anti").withColumnRenamed("video_id", "value")
     writers.write_partitioned_lines(missing, output_dir, "id_file", "value", id_lines_path, responses_path)
+
+
+def plan_requests(spark: SparkSession, manifests_path: str, blocks_path: str, responses_path: str, output_dir: str) -> dict[str, int]:
+    """Write what the newer crawl found and nobody has fetched as id lists, one `<vertical>.txt` each."""
+    scraped = crawl.scrape_ids(spark.read.parquet(manifests_path), spark.read.parquet(blocks_path))
+    planned = crawl.unanswered_ids(scraped, ingest.flatten_video_responses(spark.read.parquet(responses_path)))
+    replaced = writers.write_named_files(planned, output_dir, "vertical", "video_id", manifests_path, blocks_path, responses_path)
+    if replaced:
+        log.info("plan: the former lists are kept in %s", replaced)
+    lists = text.read_id_list_files(spark, output_dir)
+    return {"verticals": lists.select("vertical").distinct().count(), "ids": lists.count()}

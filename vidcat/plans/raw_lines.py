@@ -9,20 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidcat.functions.render import double_text, tuple_line, video_tsv_line
+from vidcat.functions.render import video_tsv_line
 from vidcat.operators import audit
 from vidcat.operators.cleaning import (
     best_line_per_video as best_line_per_video_op,
+    clean_lines,
     distinct_lines as distinct_lines_op,
     filter_exact_arity,
     filter_min_arity,
     head_lines,
     parse_lines,
 )
-from vidcat.operators.exact_quantiles import exact_median_by_group
-from vidcat.plans import reports
+from vidcat.operators.exact_quantiles import concentration_by_group, exact_median_by_group
+from vidcat.plans import publish, reports
 from vidcat.plans.sql_fragments import PARSED_SEVEN_FIELD_LINES_CTE, with_clean_videos
-from vidcat.sources.tables import video_lines
+from vidcat.sources.scratch import ScratchTable
+from vidcat.sources.tables import read_table, video_lines
 
 PREVIEW_ROWS = 100
 MOST_REPEATED_K = 20
@@ -235,6 +237,26 @@ def median_views_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def views_concentration_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's views rest on its few biggest videos."""
+    videos = ScratchTable(clean_lines(video_lines(spark, data_dir), last="category").select("category", "views"), "views").df
+    found = concentration_by_group(videos, "category", "views")
+    return found.select("category", F.col("n").alias("n_videos"), "top_share", F.col("half").alias("half_videos"))
+
+
+VIEWS_CONCENTRATION_BY_CATEGORY_SQL = with_clean_videos("""
+, r AS (
+  SELECT category, views, row_number() OVER w AS rank, count(*) OVER (PARTITION BY category) AS n,
+    sum(views::HUGEINT) OVER (PARTITION BY category) AS total,
+    sum(views::HUGEINT) OVER (w ROWS UNBOUNDED PRECEDING) AS so_far
+  FROM videos WINDOW w AS (PARTITION BY category ORDER BY views DESC, video_id)
+)
+SELECT category, count(*) AS n_videos,
+  CASE WHEN any_value(total) <> 0 THEN CAST(sum(views::HUGEINT) FILTER (WHERE rank <= (n + 99) // 100) AS DOUBLE) / any_value(total) END AS top_share,
+  CASE WHEN any_value(total) = 0 THEN 0 ELSE 1 + count(*) FILTER (WHERE 2 * so_far < total) END AS half_videos
+FROM r GROUP BY category
+""")
+
 MEDIAN_VIEWS_BY_CATEGORY_SQL = with_clean_videos(
     "SELECT category, count(*) AS n_videos, CAST(median(views) AS DOUBLE) AS median_views FROM videos GROUP BY category"
 )
@@ -242,32 +264,27 @@ MEDIAN_VIEWS_BY_CATEGORY_SQL = with_clean_videos(
 
 # --- published report text -------------------------------------------------------
 
-def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven published reports as their tuple text lines, one row per report row.
-
-    The clean table is computed once per report here; callers that write
-    all reports should cache or persist the clean table first.
-    """
-    rv = reports.top_viewed_videos(spark, data_dir)
-    rl = reports.top_liked_videos(spark, data_dir)
-    rd = reports.top_disliked_videos(spark, data_dir)
-    vc = reports.videos_per_category(spark, data_dir)
-    ty = reports.top_years_by_uploads(spark, data_dir)
-    tc = reports.top_categories_by_avg_views(spark, data_dir)
-    ay = reports.avg_views_by_year_category(spark, data_dir)
-    parts = [
-        rv.select(F.lit("top_viewed_videos").alias("report"), tuple_line(F.col("views"), F.col("video_id")).alias("line")),
-        rl.select(F.lit("top_liked_videos").alias("report"), tuple_line(double_text("likes"), F.col("video_id")).alias("line")),
-        rd.select(F.lit("top_disliked_videos").alias("report"), tuple_line(double_text("dislikes"), F.col("video_id")).alias("line")),
-        vc.select(F.lit("videos_per_category").alias("report"), tuple_line(F.col("category"), F.col("n_videos")).alias("line")),
-        ty.select(F.lit("top_years_by_uploads").alias("report"), tuple_line(F.col("n_videos"), F.col("year")).alias("line")),
-        tc.select(F.lit("top_categories_by_avg_views").alias("report"), tuple_line(double_text("avg_views"), F.col("category")).alias("line")),
-        ay.select(F.lit("avg_views_by_year_category").alias("report"), tuple_line(F.col("year"), F.col("category"), double_text("avg_views")).alias("line")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-render_report_lines = report_lines
+SEVEN_REPORTS = (
+    "top_viewed_videos", "top_liked_videos", "top_disliked_videos", "videos_per_category",
+    "top_years_by_uploads", "top_categories_by_avg_views", "avg_views_by_year_category",
+)
+
+
+def render_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven oldest reports as their tuple text lines, one row per report row, from one clean table."""
+    return publish.report_lines(ScratchTable(reports.clean_videos(spark, data_dir), "videos").df, SEVEN_REPORTS)
+
+
+def superseded_snapshots_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetched file, how many lines newer files have superseded: a share of 1 means that it holds nothing current."""
+    return audit.superseded_by_file(read_table(spark, data_dir, "fetched_lines"))
+
+
+SUPERSEDED_SNAPSHOTS_BY_FILE_SQL = rf"""
+WITH l AS (SELECT file_name, file_modified, {_FIELDS} AS fl FROM fetched_lines),
+v AS (SELECT file_name, file_modified < max(file_modified) OVER (PARTITION BY fl[1]) AS old FROM l WHERE len(fl) = 7),
+n AS (SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE old) AS n_superseded FROM v GROUP BY 1)
+SELECT f.file_name, coalesce(n_lines, 0) AS n_lines, coalesce(n_superseded, 0) AS n_superseded,
+  CAST(n_superseded AS DOUBLE) / n_lines AS superseded_share
+FROM (SELECT DISTINCT file_name FROM fetched_lines) f LEFT JOIN n USING (file_name)
+"""

@@ -91,10 +91,13 @@ def videos_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 VIDEOS_PER_CATEGORY_SQL = with_clean_videos("SELECT category, count(*) AS n_videos FROM videos GROUP BY category")
 
 
+def busiest_years(videos: DataFrame) -> DataFrame:
+    return agg.count_by(agg.dated(videos), ["year"]).orderBy(F.desc("n_videos"), "year").limit(TOP_YEARS_K)
+
+
 def top_years_by_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten publication years with the most videos; ties to the earlier year."""
-    per_year = agg.count_by(agg.dated(clean_videos(spark, data_dir)), ["year"])
-    return per_year.orderBy(F.desc("n_videos"), "year").limit(TOP_YEARS_K)
+    return busiest_years(clean_videos(spark, data_dir))
 
 
 TOP_YEARS_BY_UPLOADS_SQL = with_clean_videos(
@@ -103,10 +106,13 @@ TOP_YEARS_BY_UPLOADS_SQL = with_clean_videos(
 )
 
 
+def categories_by_mean_views(videos: DataFrame) -> DataFrame:
+    return agg.mean_by(videos, ["category"]).orderBy(F.desc("avg_views"), "category").limit(TOP_CATEGORIES_K)
+
+
 def top_categories_by_avg_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the highest mean views per video (no minimum size)."""
-    means = agg.mean_by(undated_videos(spark, data_dir), ["category"])
-    return means.orderBy(F.desc("avg_views"), "category").limit(TOP_CATEGORIES_K)
+    return categories_by_mean_views(undated_videos(spark, data_dir))
 
 
 TOP_CATEGORIES_BY_AVG_VIEWS_SQL = with_clean_videos(
@@ -126,10 +132,13 @@ AVG_VIEWS_BY_YEAR_CATEGORY_SQL = with_clean_videos(
 )
 
 
+def best_videos_per_year(videos: DataFrame) -> DataFrame:
+    return top_k_per_group(agg.dated(videos), "year", "views", TOP_VIDEOS_PER_YEAR_K, ["video_id"], ["year", "video_id", "views"])
+
+
 def top_videos_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed videos of each publication year."""
-    videos = agg.dated(clean_videos(spark, data_dir))
-    return top_k_per_group(videos, "year", "views", TOP_VIDEOS_PER_YEAR_K, ["video_id"], ["year", "video_id", "views"])
+    return best_videos_per_year(clean_videos(spark, data_dir))
 
 
 TOP_VIDEOS_PER_YEAR_SQL = with_clean_videos(
@@ -140,10 +149,14 @@ TOP_VIDEOS_PER_YEAR_SQL = with_clean_videos(
 )
 
 
+def best_categories_per_year(videos: DataFrame) -> DataFrame:
+    means = agg.avg_views_by_year_category(videos)
+    return top_k_per_group(means, "year", "avg_views", TOP_CATEGORIES_PER_YEAR_K, ["category"], ["year", "category", "avg_views"])
+
+
 def top_categories_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each year, the three categories with the highest mean views."""
-    means = agg.avg_views_by_year_category(clean_videos(spark, data_dir))
-    return top_k_per_group(means, "year", "avg_views", TOP_CATEGORIES_PER_YEAR_K, ["category"], ["year", "category", "avg_views"])
+    return best_categories_per_year(clean_videos(spark, data_dir))
 
 
 TOP_CATEGORIES_PER_YEAR_SQL = with_clean_videos(

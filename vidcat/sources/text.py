@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vidcat.sources.writers import NAME_CODES
+
 
 def _plain(path: Column) -> Column:
     """A path as people write it: spaces, `&`, `+` and accents instead of their codes."""
@@ -54,10 +56,14 @@ def read_id_list_files(spark: SparkSession, path: str) -> DataFrame:
     """Id-list files (names containing `txt`) as (file_name, value, vertical) rows.
 
     Lists written in a folder per vertical or per id file belong to that
-    vertical; for other files `vertical` is null and the file name tells it.
+    vertical; for other files it is the name up to its first `.`, in which the
+    codes of `write_named_files` stand for their characters.
     """
     lines = read_lines(spark, path, recursive=True, glob_filter="*txt*")
     written = _plain(F.regexp_extract("file_name", r"/vertical=([^/]*)/part-[^/]*$", 1))
     listed = F.substring_index(_plain(F.regexp_extract("file_name", r"/id_file=([^/]*)/part-[^/]*$", 1)), "/", -1)
-    vertical = F.when(written != "", written).when(listed != "", F.substring_index(listed, ".", 1))
+    named = F.substring_index(F.substring_index("file_name", "/", -1), ".", 1)
+    for character, code in reversed(NAME_CODES):
+        named = F.replace(named, F.lit(code), F.lit(character))
+    vertical = F.when(written != "", written).when(listed != "", F.substring_index(listed, ".", 1)).otherwise(named)
     return lines.select("value", "file_name", vertical.alias("vertical"))

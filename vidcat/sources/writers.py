@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+import uuid
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vidcat.sources.versions import list_paths
+
 
 def _qualified(path: str) -> tuple[str, str]:
     """(file system, absolute path); a path without a scheme belongs to the session's default file system.
@@ -57,16 +60,70 @@ def write_partitioned_lines(df: DataFrame, path: str, by: str, column: str = "va
     df.select(by, column).repartition(by).write.mode("overwrite").partitionBy(by).text(path)
 
 
+def in_line_order(lines: DataFrame) -> DataFrame:
+    """`lines` with `at`, their number in the order in which Spark reads them, from 0.
+
+    Each task counts its own lines; one row per task then tells where it starts.
+    """
+    own = lines.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    tasks = own.groupBy("_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    starts = tasks.withColumn("_start", F.sum("_n").over(Window.orderBy("_task")) - F.col("_n") - F.col("_first"))
+    return own.join(F.broadcast(starts.drop("_n", "_first")), "_task").withColumn("at", F.col("_id") + F.col("_start")).drop("_task", "_id", "_start")
+
+
 def compact(lines: DataFrame, path: str, num_files: int, *inputs: str) -> None:
-    """Writes exactly `num_files` files holding every line once per occurrence.
+    """Writes exactly `num_files` files of about equal size, holding every line once per occurrence.
+
+    Lines of one file stay in order and next to each other.
+
+    Raises ValueError, and leaves `path` as it is, if there are too few lines
+    to give every file one.
+    """
+    check_output(path, *inputs)
+    total = lines.count()
+    if total < num_files:
+        raise ValueError(f"{total} lines are too few for {num_files} files")
+    dealt = in_line_order(lines.select("value")).repartitionById(num_files, F.expr(f"CAST(at * {num_files} DIV {total} AS INT)"))
+    dealt.sortWithinPartitions("at").select("value").write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+# Characters that a file name can't hold, or that end the name when it is read, and how they are written.
+NAME_CODES = (("%", "%25"), ("/", "%2F"), (".", "%2E"))
+
+
+def write_named_files(df: DataFrame, path: str, by: str, column: str, *inputs: str) -> str | None:
+    """One text file `<value of by>.txt` per value, its lines in ascending order, published all at once.
 
-    Raises ValueError if there are too few lines to give every file one.
+    The files are written beside `path` and moved there together.  A folder
+    that was at `path` before is kept next to it under a hidden name, which is
+    returned.  One task writes each file.
     """
     check_output(path, *inputs)
-    lines.select("value").repartition(num_files).write.mode("overwrite").option("lineSep", "\n").text(path)
-    written = lines.sparkSession.read.format("binaryFile").load(path).select("path").count()
-    if written != num_files:
-        raise ValueError(f"{written} files written to {path!r} instead of {num_files}: too few lines")
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    parts, new, old = (f"{parent}/_{name}-{step}-{uuid.uuid4().hex}" for step in ("parts", "new", "replaced"))
+    file = F.col(by)
+    for character, code in NAME_CODES:
+        file = F.replace(file, F.lit(character), F.lit(code))
+    rows = df.select(file.alias("file"), F.col(column).alias("value")).repartition("file").sortWithinPartitions("file", "value")
+    rows.write.partitionBy("file").option("lineSep", "\n").text(parts)
+
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    system = at(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str) -> None:
+        if not system.rename(at(source), at(target)):
+            raise OSError(f"can't move {source!r} to {target!r}")
+
+    system.mkdirs(at(new))
+    for written in list_paths(spark, f"{parts}/file=*/part-*"):
+        move(written, f"{new}/{unquote(written.rsplit('/', 2)[1].removeprefix('file='))}.txt")
+    system.delete(at(parts), True)
+    replaced = old if system.exists(at(path)) else None
+    if replaced:
+        move(path, old)
+    move(new, path)
+    return replaced
 
 
 def tsv_key_value(key: str, value: str) -> F.Column:
