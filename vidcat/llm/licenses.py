@@ -2,8 +2,10 @@
 
 Sentences and paragraphs of a text are normalised to words.  Each is compared
 with the templates of a fitting size: a Dice coefficient of t or more needs
-sizes within t / (2 - t) of each other.  Everything is one expression per row;
-nothing is shuffled.
+sizes within t / (2 - t) of each other.  The version number and words such as
+NonCommercial or Lesser must agree as well: a notice that differs in nothing
+else is another licence.  Everything is one expression per row; nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ LICENSE_NOTICES = {
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
     ],
+    "BSD": ["Released under the BSD License."],
+    "Zlib": ["Released under the zlib License."],
     "BSD-3-Clause": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
@@ -49,6 +53,19 @@ LICENSE_NOTICES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License (\"Public License\").",
     ],
+    "CC-BY-SA-3.0": [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NoDerivatives 4.0 International Public License (\"Public License\").",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License (\"Public License\").",
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "\"Covered Software\" means Source Code Form to which the initial Contributor has attached the notice in Exhibit A, the Executable Form of such Source Code Form, and Modifications of such Source Code Form, in each case including portions thereof.",
@@ -57,6 +74,7 @@ LICENSE_NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
     "ISC": [
+        "Released under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "GPL-2.0": [
@@ -82,6 +100,22 @@ LICENSE_NOTICES = {
     ],
 }
 
+# Words that tell apart licences whose notices are otherwise alike.
+TELLING_WORDS = r"non-?commercial|no-?deriv|share-?alike|(?<![a-z])(?:nc|nd|sa)(?![a-z])|lesser|library general|affero"
+VERSION = r"[0-9]+(?:\.[1-9][0-9]*)?"
+
+
+def _terms(notice: str) -> str:
+    """The telling words of a notice and the first number in it, such as its version."""
+    text = notice.lower()
+    return " ".join([*sorted(set(re.findall(TELLING_WORDS, text))), *re.findall(VERSION, text)[:1]])
+
+
+def _terms_of(notice: Column) -> Column:
+    text = F.lower(notice)
+    words = F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(TELLING_WORDS), F.lit(0))))
+    return F.concat_ws(" ", words, F.slice(F.regexp_extract_all(text, F.lit(VERSION), F.lit(0)), 1, 1))
+
 
 def _bigrams(notice: str) -> list[str]:
     words = re.findall("[a-z0-9]+", notice.lower())
@@ -106,9 +140,11 @@ def _any_of(words: list[str]) -> str:
 
 def license_matches(text: Column, notices: dict[str, list[str]] | None = None, threshold: float = 0.8) -> Column:
     """Array of (license, dice, notice) for the sentences and paragraphs of `text` that match a template."""
-    templates = [(name, _bigrams(n)) for name, all_notices in (notices or LICENSE_NOTICES).items() for n in all_notices]
-    known = F.array(*(F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, b)).alias("bigrams")) for n, b in templates))
-    sizes = [len(b) for _, b in templates]
+    templates = [(name, _bigrams(n), _terms(n)) for name, all_notices in (notices or LICENSE_NOTICES).items() for n in all_notices]
+    known = F.array(*(
+        F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, b)).alias("bigrams"), F.lit(t).alias("terms")) for n, b, t in templates
+    ))
+    sizes = [len(b) for _, b, _ in templates]
     ratio = threshold / (2 - threshold)
     low, high = min(sizes) * ratio, max(sizes) / ratio
     # Lines, sentences that may run over several lines, and paragraphs.
@@ -122,22 +158,23 @@ def license_matches(text: Column, notices: dict[str, list[str]] | None = None, t
         return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
 
     parsed = F.transform(units, lambda u: F.struct(u.alias("notice"), bigrams(u).alias("bigrams")))
-    fitting = F.filter(parsed, lambda u: F.size(u["bigrams"]).between(low, high))
+    sized = F.filter(parsed, lambda u: F.size(u["bigrams"]).between(low, high))
+    fitting = F.transform(sized, lambda u: F.struct(u["notice"].alias("notice"), u["bigrams"].alias("bigrams"), _terms_of(u["notice"]).alias("terms")))
 
     def compare(unit: Column) -> Column:
         n = F.size(unit["bigrams"])
-        near = F.filter(known, lambda t: F.size(t["bigrams"]).between(n * ratio, n / ratio))
+        near = F.filter(known, lambda t: F.size(t["bigrams"]).between(n * ratio, n / ratio) & (t["terms"] == unit["terms"]))
         return F.transform(near, lambda t: F.struct(
             (2 * F.size(F.array_intersect(unit["bigrams"], t["bigrams"])) / (n + F.size(t["bigrams"]))).alias("dice"),
             t["license"].alias("license"), unit["notice"].alias("notice"),
         ))
 
     best = F.transform(fitting, lambda u: F.array_max(compare(u)))
-    matches = F.filter(best, lambda m: m["dice"] >= threshold)
+    matches = F.filter(best, lambda m: m["dice"] >= threshold)  # without a template of the same terms there is no coefficient
     # The three-clause licence holds the grant of the two-clause one.
     longer = F.exists(matches, lambda m: m["license"] == "BSD-3-Clause")
     matches = F.when(longer, F.filter(matches, lambda m: m["license"] != "BSD-2-Clause")).otherwise(matches)
-    anchors = sorted({a for _, b in templates for a in _anchors(b, threshold)})
+    anchors = sorted({a for _, b, _ in templates for a in _anchors(b, threshold)})
     return F.when(F.lower(text).rlike("(?<![a-z0-9])" + _any_of(anchors)), matches)
 
 
@@ -145,7 +182,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     """One row per document: `doc_id`, the best matching `license`, its `dice`, and all distinct `licenses` found.
 
     A text without a notice, null or empty, has a null `license`, a `dice` of 0
-    and no `licenses`.  Of equal coefficients the later license name wins.
+    and no `licenses`.  Texts are read whole, however long.  Of equal coefficients the later license name wins.
     """
     found = docs.select("doc_id", F.coalesce(license_matches(F.col("text"), notices, threshold), F.array()).alias("found"))
     best = F.array_max("found")
