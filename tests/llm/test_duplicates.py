@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import sf_dir
@@ -144,3 +145,16 @@ def test_pipeline_keeps_clean_documents_once(spark):
     packed = corpus_pipeline.run(spark, sf_dir("sf0.001"))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
     assert link_components(spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")).filter("component = 0").count() == 301
+
+
+def test_stages_stand_empty_tables_and_columns_of_their_own_names(spark):
+    data = sf_dir("sf0.001")
+    docs = spark.read.parquet(os.path.join(data, "documents.parquet"))
+    names = ("features", "tokens", "rate", "copies", "_words", "label", "prediction", "component_id", "keep_id")
+    own = docs.select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), data).count() == 0
+        kept = stage(spark, own, data)
+        assert kept.columns == own.columns and kept.count() > 0
+        assert kept.filter(" OR ".join(f"{n} <> concat('{n} ', doc_id)" for n in names)).count() == 0
+    assert corpus_pipeline.packed_sequences(spark, docs.limit(0), data).count() == 0

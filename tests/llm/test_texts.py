@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -72,6 +73,11 @@ def test_permutation_is_one_to_one():
     assert (training_order.permute(np.arange(1000), 1000, 5) != training_order.permute(np.arange(1000), 1000, 6)).any()
 
 
+def test_no_documents_have_no_order(spark, empty, scratch):
+    training_order.write_training_order(empty, f"{scratch}/none", RANKS, length=64)
+    assert training_order.read_training_order(spark, f"{scratch}/none", 64).count() == 0
+
+
 def test_training_order_keeps_every_id(spark, docs, odd, scratch):
     for name, table in (("docs", docs), ("odd", odd.coalesce(1))):
         training_order.write_training_order(table, f"{scratch}/{name}", RANKS, length=64, shard_bytes=40_000)
@@ -93,8 +99,18 @@ def test_languages_are_told_apart(spark, docs, odd, empty):
     assert all(rows[i].lang_pred == "und" and rows[i].rejected and rows[i].score == 0 for i in (0, 1, 2, None))
     assert language.keep_known_languages(odd, model).columns == odd.columns
     assert language.identify_languages(empty, model).count() == 0
-    with pytest.raises(ValueError):
-        language.fit_language_model(empty)
+    none = language.fit_language_model(empty)
+    assert {(r.lang_pred, r.score) for r in language.identify_languages(odd, none).collect()} == {("und", 0.0)}
+    assert language.keep_known_languages(odd, none).filter("text = 'same'").count() == 2
+
+
+def test_every_labelled_language_is_learned(spark):
+    # Made up for the test: one text per language.
+    texts = {"xa": "mana tolu mana ruhi", "xb": "skrz prlt vzdr", "xc": "oio aeu iao", "xd": "thwick gnash brump", "xe": "нес пол рат", "xf": "λογ παν τερ"}
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts.items())], "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    assert model.languages == sorted(texts)
+    assert language.identify_languages(docs, model).join(docs, "doc_id").filter("lang_pred = lang AND NOT rejected").count() == len(texts)
 
 
 def test_quality_on_held_out_documents(spark, odd, empty):
@@ -120,6 +136,38 @@ def test_license_notices(spark, odd):
     assert licenses.scan_licenses(odd).filter("license IS NOT NULL").count() == 0
 
 
+def test_similar_licenses_keep_their_own_terms(spark):
+    # Made up for the test: notices that differ from a template in one telling word or number.
+    expected = {
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.": "CC-BY-SA-3.0",
+        "Licensed under the Apache License, Version 1.1.": None,
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as "
+        "published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.": None,
+        "Released under the BSD License.": "BSD", "Released under the zlib license": "Zlib", "Released under the ISC license.": "ISC",
+        "Licensed under the Apache License, Version 2.": "Apache-2.0",
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {t: r.license for t, r in zip(expected, rows, strict=True)} == expected
+
+
+def test_dice_equals_a_plain_version(spark):
+    def bigrams(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return set(zip(words, words[1:], strict=False))
+
+    random = np.random.default_rng(1)
+    notices = {"A": ["one two three four five six seven"], "B": ["one two four three five six seven eight"]}
+    texts = [" ".join(random.choice(notices["A"][0].split(), random.integers(1, 12))) for _ in range(300)]
+    texts += [" ".join(np.delete(notices[k][0].split(), random.integers(0, 7))) for k in "AB" for _ in range(20)]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices, 0.6).collect()
+    for r in rows:
+        own = bigrams(texts[r.doc_id])
+        best = max((2 * len(own & bigrams(n[0])) / max(1, len(own) + len(bigrams(n[0]))), k) for k, n in notices.items())
+        assert (r.license, r.dice) == ((best[1], pytest.approx(best[0])) if best[0] >= 0.6 else (None, 0.0))
+
+
 def test_wrapped_license_notice_inside_a_paragraph(spark):
     # Made up for the test.
     text = "Some ten other words stand here before the notice itself. This work is licensed under the\nGNU General Public License, version 3. More words."

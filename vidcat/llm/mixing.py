@@ -132,3 +132,10 @@ def mix_documents(
     scored = score_domains(docs, model).df
     unit = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     return scored.withColumn("rate", fit_rates(scored, domains, shares, most, limited)).withColumn("copies", F.floor(F.col("rate") + unit).cast("int"))
+
+
+def keep_mixed(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], limited: Collection[str] = ()) -> DataFrame:
+    """The rows of `docs` that the mixture takes, with all their columns as they are, whatever their names."""
+    names = [c if c in ("doc_id", "text") else f"own{i}" for i, c in enumerate(docs.columns)]
+    mixed = mix_documents(docs.toDF(*names), labelled, shares, limited=limited)
+    return mixed.filter("copies > 0").select(*names).toDF(*docs.columns)

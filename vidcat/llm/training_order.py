@@ -122,5 +122,8 @@ def read_training_order(spark: SparkSession, path: str, length: int = 1024, from
                     ids = [content[r * stride:(r + 1) * stride - ID_BYTES] for r in rows]
                     yield pd.DataFrame({"shard": shard, "row": rows, "ids": ids})
 
-    files = spark.read.format("binaryFile").load(path).filter(F.col("shard") >= from_shard)
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # no documents, no shards
+        return spark.createDataFrame([], "shard int, row long, ids binary")
+    files = files.filter(F.col("shard") >= from_shard)
     return files.select("shard", "content").mapInPandas(unpack, "shard int, row long, ids binary")
