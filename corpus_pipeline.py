@@ -34,8 +34,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out low-quality and toxic documents to their target shares at most; clean ones stay."""
     labelled = mixing.label_domains(read_table(spark, sf_dir, "labels"))
-    mixed = mixing.mix_documents(docs, labelled, mixing.TARGET_SHARES, limited=("low_quality", "toxic"))
-    return mixed.filter("copies > 0").select(*docs.columns)
+    return mixing.keep_mixed(docs, labelled, mixing.TARGET_SHARES, limited=("low_quality", "toxic"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
