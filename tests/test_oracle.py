@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import sf_dir
 from tests.oracle import assert_same_rows
-from vidcat.plans import crawl, history, publish, raw_lines, reports, responses
+from vidcat.plans import crawl, history, publish, raw_lines, reports, responses, unify
 from vidcat.streaming import replay
 
 PAIRS = {
@@ -78,6 +78,11 @@ PAIRS = {
     "plan_new_crawl_requests": (crawl.plan_new_crawl_requests, crawl.PLAN_NEW_CRAWL_REQUESTS_SQL),
     "superseded_snapshots_by_file": (raw_lines.superseded_snapshots_by_file, raw_lines.SUPERSEDED_SNAPSHOTS_BY_FILE_SQL),
     "views_concentration_by_category": (raw_lines.views_concentration_by_category, raw_lines.VIEWS_CONCENTRATION_BY_CATEGORY_SQL),
+    "uploads_by_weekday_hour": (reports.uploads_by_weekday_hour, reports.UPLOADS_BY_WEEKDAY_HOUR_SQL),
+    "unify_video_sources": (unify.unify_video_sources, unify.UNIFY_VIDEO_SOURCES_SQL),
+    "trace_listed_ids": (unify.trace_listed_ids, unify.TRACE_LISTED_IDS_SQL),
+    "score_videos_among_peers": (reports.score_videos_among_peers, reports.SCORE_VIDEOS_AMONG_PEERS_SQL),
+    "views_growth_by_category": (responses.views_growth_by_category, responses.VIEWS_GROWTH_BY_CATEGORY_SQL),
     "title_at_fetch_time": (history.title_at_fetch_time, history.TITLE_AT_FETCH_TIME_SQL),
     "build_video_history": (history.build_video_history, history.BUILD_VIDEO_HISTORY_SQL),
     "category_title_history": (crawl.category_title_history, crawl.CATEGORY_TITLE_HISTORY_SQL),

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 from collections import Counter
 
-from vidcat.operators import audit, crawl
+from vidcat.operators import audit, cleaning, crawl
 from vidcat.operators.exact_quantiles import concentration_by_group
 from vidcat.operators.joins import join_per_key
 from vidcat.plans import publish
@@ -69,3 +69,11 @@ def test_overlap_counts_each_id_once_per_pair(spark):
     expected = {(a, b): (len(ids[a] & ids[b]), len(ids[a] & ids[b]) / len(ids[a] | ids[b])) for a in ids for b in ids if a < b and ids[a] & ids[b]}
     rows = crawl.vertical_overlap(table).collect()
     assert {(r.vertical_a, r.vertical_b): (r.n_shared, r.jaccard) for r in rows} == expected and max(Counter(r[:2] for r in rows).values()) == 1
+
+
+def test_fused_records_are_cut_apart(spark):
+    a, b = ("vid0000000a\t5\tnull\t0\t1\tMusic\t2014-01-01T00:00:00.000Z", "-_d0000000b\t6\t1\t0\t1\tMusic\t2015-01-01T00:00:00Z")
+    lines = {a + b: [a, b], "vid00" + b: ["vid00", b], a: [a], a[:30] + b + a: [a[:30], b, a], "junk": ["junk"], "": [""], "x\ty\t": ["x\ty\t"]}
+    for line, expected in lines.items():
+        once = cleaning.cut_fused_records(spark.createDataFrame([(line,)], "value string"))
+        assert [r.value for r in once.collect()] == expected == [r.value for r in cleaning.cut_fused_records(once).collect()]

@@ -96,6 +96,19 @@ def best_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in out_cols if c not in keys])
 
 
+# Where a record starts: an id, then four counters, each with its tab.
+RECORD_START = r"(?=[A-Za-z0-9_-]{11}\t(?:(?:null|[0-9]+)\t){4})"
+
+
+def cut_fused_records(lines: DataFrame) -> DataFrame:
+    """Lines with every record on its own, also where a newline between two was lost.
+
+    What stands before a line's first record becomes a line as well; no
+    character is lost.
+    """
+    return lines.select(F.explode(F.split("value", RECORD_START)).alias("value"))
+
+
 def best_line_per_video(videos: DataFrame) -> DataFrame:
     """One row per video id: the greatest (views, likes, dislikes, comments, category, published_at)."""
     return best_per_key(videos, "video_id", SURVIVOR_ORDER, VIDEO_COLUMNS)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidcat.operators.crawl import positions_in_order
+
 
 def _order(metric: str, tie_break: Sequence[str]) -> list[Column]:
     return [F.col(metric).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_break]]
@@ -48,3 +50,16 @@ def top_k_per_group(
     w = Window.partitionBy(*groups).orderBy(*_order(metric, tie_break))
     ranked = df.select(*columns).withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked.filter(F.col(rank_col) <= k).select(*groups, rank_col, *[c for c in columns if c not in groups])
+
+
+def score_in_group(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """`df` with the share of its group's rows that have a smaller `value`, equal ones counting half.
+
+    Places in the group come from sorted ranges, so a large group is spread
+    over many tasks.  The rows are read more than once: pass a stored table.
+    """
+    placed = positions_in_order(df.select(group, value), group, value, checkpoint=True)
+    ties = placed.groupBy(group, value).agg(F.min("_pos").alias("_less"), F.count(F.lit(1)).alias("_equal"))
+    sizes = ties.groupBy(group).agg(F.sum("_equal").alias("_all"))
+    scored = ties.join(sizes, group).select(group, value, ((F.col("_less") + F.col("_equal") / 2) / F.col("_all")).alias(name))
+    return df.join(scored, [group, value])

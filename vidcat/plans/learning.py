@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidcat.operators import learning as ml
 from vidcat.plans import raw_lines, reports
+from vidcat.sources.scratch import ScratchTable
+
+
+def _stored_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean videos, stored: fitting reads them many times."""
+    return ScratchTable(reports.clean_videos(spark, data_dir), "videos").df
 
 
 def predict_likes_from_views(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -14,7 +20,7 @@ def predict_likes_from_views(spark: SparkSession, data_dir: str, model_path: str
 
     With `model_path` the fitted pipeline is saved there for reuse.
     """
-    videos = reports.clean_videos(spark, data_dir)
+    videos = _stored_videos(spark, data_dir)
     model = ml.fit_likes_model(videos)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -23,7 +29,7 @@ def predict_likes_from_views(spark: SparkSession, data_dir: str, model_path: str
 
 def classify_category_from_stats(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each video's most likely category from its counters and publication time, with confidence."""
-    model, scored = ml.classify_categories(reports.clean_videos(spark, data_dir))
+    model, scored = ml.classify_categories(_stored_videos(spark, data_dir))
     if model_path:
         model.write().overwrite().save(model_path)
     return scored
@@ -36,7 +42,7 @@ def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_videos_by_engagement(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Clusters of videos with similar engagement profiles."""
-    model, clustered = ml.engagement_clusters(reports.clean_videos(spark, data_dir))
+    model, clustered = ml.engagement_clusters(_stored_videos(spark, data_dir))
     if model_path:
         model.write().overwrite().save(model_path)
     return clustered

@@ -14,6 +14,7 @@ from vidcat.operators import audit
 from vidcat.operators.cleaning import (
     best_line_per_video as best_line_per_video_op,
     clean_lines,
+    cut_fused_records,
     distinct_lines as distinct_lines_op,
     filter_exact_arity,
     filter_min_arity,
@@ -288,3 +289,8 @@ SELECT f.file_name, coalesce(n_lines, 0) AS n_lines, coalesce(n_superseded, 0) A
   CAST(n_superseded AS DOUBLE) / n_lines AS superseded_share
 FROM (SELECT DISTINCT file_name FROM fetched_lines) f LEFT JOIN n USING (file_name)
 """
+
+
+def recover_fused_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean video table, with the videos whose lines a missing newline had fused."""
+    return clean_lines(cut_fused_records(video_lines(spark, data_dir)))

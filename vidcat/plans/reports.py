@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from vidcat.operators import aggregation as agg
 from vidcat.operators.cleaning import clean_counter, clean_lines
-from vidcat.operators.ranking import top_k, top_k_per_group
+from vidcat.operators.ranking import score_in_group, top_k, top_k_per_group
 from vidcat.plans.sql_fragments import with_clean_videos
+from vidcat.session import checkpoint_dir
+from vidcat.sources.scratch import ScratchTable
 from vidcat.sources.tables import video_lines
 
 TOP_VIDEOS_K = 20
@@ -181,6 +183,42 @@ TOP_VIDEOS_PER_CATEGORY_SQL = with_clean_videos(
 )
 
 
+def uploads_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the videos of each category are published: weekday (1 is Monday) and hour as written."""
+    videos = clean_videos(spark, data_dir).filter("published_at IS NOT NULL")
+    weekday, hour = (F.weekday("published_at") + 1).cast("int"), F.hour("published_at")
+    return videos.groupBy("category", weekday.alias("weekday"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("n_videos"))
+
+
+UPLOADS_BY_WEEKDAY_HOUR_SQL = with_clean_videos(
+    "SELECT category, CAST(isodow(published_at) AS INTEGER) AS weekday, CAST(hour(published_at) AS INTEGER) AS hour, count(*) AS n_videos "
+    "FROM videos WHERE published_at IS NOT NULL GROUP BY 1, 2, 3"
+)
+
+
+def score_videos_among_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video's place among those of its category and year, by views and by likes per view."""
+    checkpoint_dir(spark)
+    dated = agg.dated(clean_videos(spark, data_dir)).select("video_id", "category", "year", "views", "likes")
+    rate = F.col("likes").cast("double") / F.when(F.col("views") > 0, F.col("views"))
+    videos = ScratchTable(dated.withColumn("peers", F.struct("category", "year")).withColumn("rate", rate), "peers").df
+    sizes = videos.groupBy("peers").agg(F.count(F.lit(1)).alias("n_peers"))
+    liked = score_in_group(videos.filter("rate IS NOT NULL").select("video_id", "peers", "rate"), "peers", "rate", "likes_score")
+    scored = score_in_group(videos, "peers", "views", "views_score").join(sizes, "peers").join(liked.select("video_id", "likes_score"), "video_id", "left")
+    return scored.select("video_id", "category", "year", "n_peers", "views_score", "likes_score")
+
+
+SCORE_VIDEOS_AMONG_PEERS_SQL = with_clean_videos("""
+, d AS (SELECT *, CAST(year(published_at) AS INTEGER) AS y, CASE WHEN views > 0 THEN CAST(likes AS DOUBLE) / views END AS rate
+        FROM videos WHERE published_at IS NOT NULL),
+v AS (SELECT *, count(*) OVER (PARTITION BY category, y) AS n, rank() OVER (PARTITION BY category, y ORDER BY views) - 1 AS less,
+        count(*) OVER (PARTITION BY category, y, views) AS same FROM d),
+r AS (SELECT video_id, (rank() OVER (PARTITION BY category, y ORDER BY rate) - 1 + count(*) OVER (PARTITION BY category, y, rate) / 2)
+        / count(*) OVER (PARTITION BY category, y) AS likes_score FROM d WHERE rate IS NOT NULL)
+SELECT v.video_id, category, y AS year, n AS n_peers, (less + same / 2) / n AS views_score, likes_score FROM v LEFT JOIN r USING (video_id)
+""")
+
+
 # --- counts before limits --------------------------------------------------------
 
 def processed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -350,17 +350,17 @@ FROM video_responses GROUP BY requested HAVING count(*) >= 2
 """
 
 
-def view_growth_between_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views gained per hour for videos fetched at two or more instants.
+def _growth(it: DataFrame) -> DataFrame:
+    """First and last known views of every video fetched at two or more instants, with its last category id.
 
-    One aggregation per id finds the first and last fetch: the least
-    (fetched_at, -views) and the greatest (fetched_at, views), which picks
-    the largest views when one instant has several items.
+    One aggregation per id finds both: the least (fetched_at, -views) and the
+    greatest (fetched_at, views, category_id), which pick the largest views
+    when one instant has several items.
     """
-    it = items(spark, data_dir).filter(F.col("views").isNotNull() & F.col("video_id").isNotNull())
-    per_id = it.groupBy("video_id").agg(
+    known = it.filter(F.col("views").isNotNull() & F.col("video_id").isNotNull())
+    per_id = known.groupBy("video_id").agg(
         F.min(F.struct("fetched_at", (-F.col("views")).alias("neg_views"))).alias("first"),
-        F.max(F.struct("fetched_at", "views")).alias("last"),
+        F.max(F.struct("fetched_at", "views", "category_id")).alias("last"),
     )
     spread = per_id.filter(F.col("first.fetched_at") < F.col("last.fetched_at"))
     hours = (F.unix_micros(F.col("last.fetched_at")) - F.unix_micros(F.col("first.fetched_at"))).cast("double") / 3.6e9
@@ -369,7 +369,14 @@ def view_growth_between_fetches(spark: SparkSession, data_dir: str) -> DataFrame
         (-F.col("first.neg_views")).alias("first_views"),
         F.col("last.views").alias("last_views"),
         hours.alias("hours_between"),
-    ).withColumn("views_per_hour", (F.col("last_views") - F.col("first_views")).cast("double") / F.col("hours_between"))
+        "last.category_id",
+    )
+
+
+def view_growth_between_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views gained per hour for videos fetched at two or more instants."""
+    gained = (F.col("last_views") - F.col("first_views")).cast("double")
+    return _growth(items(spark, data_dir)).drop("category_id").withColumn("views_per_hour", gained / F.col("hours_between"))
 
 
 VIEW_GROWTH_BETWEEN_FETCHES_SQL = _with(ITEMS_CTE) + r"""
@@ -382,3 +389,25 @@ SELECT e.video_id, a.views AS first_views, b.views AS last_views,
 FROM e JOIN v a ON a.video_id = e.video_id AND a.fetched_at = e.t0
        JOIN v b ON b.video_id = e.video_id AND b.fetched_at = e.t1
 """
+
+
+def views_growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories are growing: views gained per hour between fetches, over all their videos together."""
+    grown = _growth(items(spark, data_dir)).join(ing.flatten_categories(tables.category_responses(spark, data_dir)), "category_id")
+    gained = F.sum(F.col("last_views") - F.col("first_views"))
+    return grown.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_videos"), gained.alias("views_gained"), (gained.cast("double") / F.sum("hours_between")).alias("avg_views_per_hour")
+    )
+
+
+VIEWS_GROWTH_BY_CATEGORY_SQL = _with(CATEGORIES_CTE) + ", g AS (" + VIEW_GROWTH_BETWEEN_FETCHES_SQL + r"""),
+last_category AS (
+  SELECT i.video_id, max(i.category_id) AS category_id FROM (""" + _with(ITEMS_CTE) + r"""SELECT * FROM items) i
+  JOIN g ON g.video_id = i.video_id AND g.last_views = i.views
+  WHERE i.fetched_at = (SELECT max(fetched_at) FROM (""" + _with(ITEMS_CTE) + r"""SELECT * FROM items) m WHERE m.video_id = i.video_id AND m.views IS NOT NULL)
+  GROUP BY 1
+)
+SELECT category, count(*) AS n_videos, CAST(sum(last_views - first_views) AS BIGINT) AS views_gained,
+  CAST(sum(last_views - first_views) AS DOUBLE) / sum(hours_between) AS avg_views_per_hour
+FROM g JOIN last_category USING (video_id) JOIN categories USING (category_id) GROUP BY category
+"""
