@@ -24,8 +24,8 @@ PREFIX_CHARS = 16
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark each row whose whole text equals that of the row before, and rows that also repeat its id."""
-    before = None
+    """Mark each row whose whole text equals that of the row before, rows that also repeat its id, and number the runs."""
+    before, run = None, 0
     part = TaskContext.get().partitionId()
     for batch in batches:
         if not batch.num_rows:
@@ -44,6 +44,9 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         out = table.drop_columns(["_text", "_start", "_id"])
         out = out.append_column("_part", pa.array([part] * own.num_rows, pa.int32())).append_column("_first", first)
         out = out.append_column("_copy", copy).append_column("_repeat", pc.and_(copy, pc.fill_null(same_id, False)))
+        runs = pc.add(pc.cumulative_sum(pc.cast(pc.invert(copy), pa.int64())), run)
+        run = runs[-1].as_py()
+        out = out.append_column("_run", runs)
         yield from out.combine_chunks().to_batches()
 
 
@@ -52,8 +55,9 @@ def sort_by_content(docs: DataFrame, columns: list[str], id_column: str = "doc_i
 
     Of equal texts the row with the largest id comes first.  Added columns:
     `_sha` (SHA-256, binary), `_part` (partition), `_first` (first row of its
-    partition), `_copy` (whole text equal to the row before in the partition)
-    and `_repeat` (a copy with the same id as well).
+    partition), `_copy` (whole text equal to the row before in the partition),
+    `_repeat` (a copy with the same id as well) and `_run` (number of the run
+    of equal texts in the partition, from 1).
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     keyed = docs.select(
@@ -63,7 +67,7 @@ def sort_by_content(docs: DataFrame, columns: list[str], id_column: str = "doc_i
     order = [F.col("_start"), F.col("_sha"), F.col("_id").desc_nulls_last()]
     schema = T.StructType(
         [*docs.select(*columns).schema.fields, T.StructField("_sha", T.BinaryType()), T.StructField("_part", T.IntegerType())]
-        + [T.StructField(c, T.BooleanType()) for c in ("_first", "_copy", "_repeat")]
+        + [T.StructField(c, T.BooleanType()) for c in ("_first", "_copy", "_repeat")] + [T.StructField("_run", T.LongType())]
     )
     compared = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours, schema)
     return ScratchTable(compared, "content-order")
@@ -75,14 +79,22 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Texts are equal when all their bytes are; a null text counts as empty.  Of
     equal texts the row with the largest id stays, and just one if that id is
     repeated.  A null id is smaller than any other; if every row of a group
-    lacks one, `keep_id` is null and one row stays.
+    lacks one, `keep_id` is null and one row stays.  Groups are the runs that
+    comparing neighbours finds, so no task holds more of a group than its own
+    part of the sorted texts.
     """
     rows = sort_by_content(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), ["doc_id"]).df
-    groups = rows.groupBy("_sha").agg(F.max("doc_id").alias("top"), F.count("*").alias("size")).filter("size > 1")
-    found = rows.join(groups, "_sha", "left")
-    keep = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("top"))
+    runs = rows.groupBy("_part", "_run").agg(F.max("doc_id").alias("top"), F.count("*").alias("size"), F.min("_sha").alias("_text"))
+    # Only a partition's first and last run can go on in another one: two rows per partition decide that.
+    ends = runs.groupBy("_part").agg(F.max("_run").alias("_last"))
+    outer = runs.join(F.broadcast(ends), "_part").filter("_run = 1 OR _run = _last")
+    crossing = outer.groupBy("_text").agg(F.max("top").alias("all_top"), F.sum("size").alias("all_size"), F.count("*").alias("n")).filter("n > 1")
+    crossing = crossing.select(F.col("_text").alias("_sha"), "all_top", "all_size")
+    found = rows.join(runs.filter("size > 1").drop("_text"), ["_part", "_run"], "left").join(F.broadcast(crossing), "_sha", "left")
+    size = F.coalesce("all_size", "size", F.lit(1)).cast("long")
+    keep = F.when(size == 1, F.col("doc_id")).when(F.col("all_size").isNotNull(), F.col("all_top")).otherwise(F.col("top"))
     return found.select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        "doc_id", keep.alias("keep_id"), size.alias("group_size"),
         (F.col("doc_id").eqNullSafe(keep) & ~F.col("_repeat")).alias("kept"), F.lower(F.hex("_sha")).alias("text_sha256"),
     )
 
