@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidcat.operators.components import link_components
+from vidcat.llm.workers import give_back_memory
 from vidcat.sources.scratch import ScratchTable
 
 SHINGLE_WORDS = 5
@@ -109,6 +110,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 "registers": pa.array([sketch(s).tobytes() if s.size else None for s in sets], pa.binary()),
             })
+        give_back_memory()
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidcat.llm.tokens import word_encoder
+from vidcat.llm.workers import give_back_memory
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -133,6 +134,7 @@ def pack_documents(
                     packer.add(doc_id, encoder.encode(text or "") + end)
                 packer.pack()
                 yield from packer.batches(schema)
+            give_back_memory()
         packer.pack(last=True)
         yield from packer.batches(schema)
 

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidcat.llm.workers import give_back_memory
+
 STYLE_MEASURES = (
     "words", "distinct_words", "repeated_next", "distinct_pairs", "word_length", "capitals", "digits", "marks", "symbols",
     "exclamations", "bars", "symbol_words", "distinct_lines", "line_words", "non_ascii",
@@ -45,4 +47,6 @@ def _measure(text: str) -> list[float]:
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def style_measures(texts: pd.Series) -> pd.Series:
     """The values of STYLE_MEASURES for each whole text; a null text counts as empty."""
-    return texts.map(lambda t: _measure(t or ""))
+    measures = texts.map(lambda t: _measure(t or ""))
+    give_back_memory()
+    return measures
