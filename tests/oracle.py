@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -36,10 +37,11 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        import datetime
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 

@@ -90,3 +90,17 @@ def test_late_answers_give_the_same_history(spark, scratch, observations):
         _responses(spark, observations[i::3]).write.mode("overwrite").parquet(path)
         jobs.add_to_history(spark, path, table)
     assert _rows(jobs.video_history(spark, table)) == plain_history(observations)
+
+
+def test_daily_views_fill_empty_days_and_follow_the_last_category(spark):
+    rows = [
+        ("a", at(1), 10, "Pets"), ("a", at(2), 12, "Pets"), ("a", at(2), 11, "Pets"), ("a", at(73), 7, "News"), ("a", at(73), 5, "Music"),
+        ("b", at(30), 100, "News"), ("c", at(49), 1, "Pets"),
+    ]
+    snapshots = spark.createDataFrame(rows, "video_id string, fetched_at timestamp, views long, category string")
+    found = sorted((r.category, r.day.day, *r[2:]) for r in hist.views_by_day(snapshots).collect())
+    assert found == [
+        ("News", 1, 1, 12, 12, 0), ("News", 2, 2, 112, 100, 0), ("News", 3, 2, 112, 0, 0), ("News", 4, 2, 107, 0, -5),
+        ("Pets", 3, 1, 1, 1, 0), ("Pets", 4, 1, 1, 0, 0),
+    ]
+    assert hist.views_by_day(snapshots.limit(0)).count() == 0

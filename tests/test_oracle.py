@@ -85,6 +85,7 @@ PAIRS = {
     "views_growth_by_category": (responses.views_growth_by_category, responses.VIEWS_GROWTH_BY_CATEGORY_SQL),
     "title_at_fetch_time": (history.title_at_fetch_time, history.TITLE_AT_FETCH_TIME_SQL),
     "build_video_history": (history.build_video_history, history.BUILD_VIDEO_HISTORY_SQL),
+    "category_views_by_day": (history.category_views_by_day, history.CATEGORY_VIEWS_BY_DAY_SQL),
     "category_title_history": (crawl.category_title_history, crawl.CATEGORY_TITLE_HISTORY_SQL),
 }
 

@@ -81,3 +81,34 @@ def mark_changes(states: DataFrame) -> DataFrame:
 def history(marked: DataFrame) -> DataFrame:
     """One row per lasting state of a video: valid from its fetch time to the next change."""
     return marked.filter("changed").select("video_id", F.col("fetched_at").alias("valid_from"), "valid_to", *COUNTERS)
+
+
+def views_by_day(snapshots: DataFrame) -> DataFrame:
+    """Per category and day: its videos so far, their views, and how both came about.
+
+    `snapshots` are (video_id, fetched_at, views, category) without nulls.  Each
+    counts on its day until the video's next one; a video belongs to the last
+    category it was seen in.  A video shrinks to one row a day before anything
+    is ordered, and running totals are over days of a category, not over videos.
+    """
+    daily = snapshots.groupBy("video_id", F.to_date("fetched_at").alias("day")).agg(
+        F.max(F.struct("fetched_at", "views")).alias("_closing"), F.max(F.struct("fetched_at", "category")).alias("_seen")
+    )
+    video = Window.partitionBy("video_id")
+    views = F.col("_closing.views")
+    steps = daily.select(
+        "day", F.max("_seen").over(video)["category"].alias("category"), views.alias("views"), F.lag(views).over(video.orderBy("day")).alias("before")
+    )
+    first = F.col("before").isNull()
+    changes = steps.groupBy("category", "day").agg(
+        F.count(F.when(first, 1)).alias("added"), F.sum(F.when(first, F.col("views"))).alias("new"), F.sum(F.col("views") - F.col("before")).alias("gained")
+    )
+    spans = changes.groupBy("category").agg(F.min("day").alias("_from"), F.max("day").alias("_to"))
+    spans = spans.withColumn("_to", F.max("_to").over(Window.partitionBy()))  # one row per category
+    calendar = spans.select("category", F.explode(F.sequence("_from", "_to")).alias("day"))
+    so_far = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    filled = calendar.join(changes, ["category", "day"], "left").fillna(0, ["added", "new", "gained"])
+    return filled.select(
+        "category", "day", F.sum("added").over(so_far).alias("n_videos"), F.sum(F.col("new") + F.col("gained")).over(so_far).alias("total_views"),
+        F.col("new").alias("views_new"), F.col("gained").alias("views_gained"),
+    )

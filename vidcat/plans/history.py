@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidcat.operators import history as hist
-from vidcat.operators.ingest import flatten_video_responses
-from vidcat.plans.responses import ITEMS_CTE, _with
+from vidcat.operators.ingest import attach_category, flatten_video_responses
+from vidcat.plans.responses import CATEGORIES_CTE, ITEMS_CTE, _with, categories, items
 from vidcat.sources.tables import read_table, video_responses
 
 
@@ -21,8 +21,8 @@ def title_at_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = video_responses(spark, data_dir).select("file_no", "fetched_at", "body")
     answers = hist.category_answers(read_table(spark, data_dir, "category_refreshes"))
     matched = hist.join_as_of(responses, answers, "fetched_at", "answered_at", "replaced_at")
-    items = flatten_video_responses(matched, keep=("titles", "answered_at"))
-    return items.select("file_no", "fetched_at", "video_id", "category_id", F.col("titles")[F.col("category_id")].alias("category"), "answered_at")
+    titled = flatten_video_responses(matched, keep=("titles", "answered_at"))
+    return titled.select("file_no", "fetched_at", "video_id", "category_id", F.col("titles")[F.col("category_id")].alias("category"), "answered_at")
 
 
 TITLE_AT_FETCH_TIME_SQL = _with(ITEMS_CTE, r"""
@@ -67,3 +67,32 @@ SELECT video_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY v
   views, likes, dislikes, comments
 FROM changes
 """
+
+
+def category_views_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's views grew from day to day, by newly fetched and by known videos."""
+    snapshots = attach_category(items(spark, data_dir), categories(spark, data_dir), keep=("fetched_at",))
+    return hist.views_by_day(snapshots.select("video_id", "fetched_at", "views", "category").dropna())
+
+
+CATEGORY_VIEWS_BY_DAY_SQL = _with(ITEMS_CTE, CATEGORIES_CTE, """
+snapshots AS (
+  SELECT video_id, fetched_at, CAST(fetched_at AS DATE) AS day, views, category FROM items JOIN categories USING (category_id)
+  WHERE video_id IS NOT NULL AND views IS NOT NULL
+),
+videos AS (
+  SELECT video_id, min(day) AS first_day, max({'at': fetched_at, 'category': category}).category AS category FROM snapshots GROUP BY 1
+),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM snapshots),
+held AS (
+  SELECT v.category, v.video_id, v.first_day, d.day, max({'at': s.fetched_at, 'views': s.views}).views AS views
+  FROM videos v JOIN days d ON d.day >= v.first_day JOIN snapshots s ON s.video_id = v.video_id AND s.day <= d.day
+  GROUP BY ALL
+),
+compared AS (SELECT *, lag(views) OVER (PARTITION BY video_id ORDER BY day) AS before FROM held)
+""") + """
+SELECT category, day, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS total_views,
+  CAST(coalesce(sum(views) FILTER (WHERE day = first_day), 0) AS BIGINT) AS views_new,
+  CAST(coalesce(sum(views - before), 0) AS BIGINT) AS views_gained
+FROM compared GROUP BY 1, 2
+"""
