@@ -80,15 +80,21 @@ def test_no_documents_have_no_order(spark, empty, scratch):
 
 def test_training_order_keeps_every_id(spark, docs, odd, scratch):
     for name, table in (("docs", docs), ("odd", odd.coalesce(1))):
-        training_order.write_training_order(table, f"{scratch}/{name}", RANKS, length=64, shard_bytes=40_000)
-        rows = training_order.read_training_order(spark, f"{scratch}/{name}", 64).orderBy("shard", "row").collect()
+        n = training_order.write_training_order(table, f"{scratch}/{name}", RANKS, length=64, shard_bytes=40_000)
+        rows = training_order.read_training_order(spark, f"{scratch}/{name}", 64).orderBy("slot").collect()
+        assert [(r.slot, r.shard, r.row) for r in rows] == [(i, i // 307, i % 307) for i in range(n)]
         ids = np.frombuffer(b"".join(r.ids for r in rows), "<u2")
-        expected = np.concatenate([[*byte_encoding(RANKS).encode_ordinary(r.text or ""), training_order.END_ID] for r in table.select("text").collect()])
-        count = np.bincount(expected.astype(int), minlength=65536)
-        padded = np.bincount(ids, minlength=65536) - count
-        assert padded[training_order.END_ID] < 64 and np.delete(padded, training_order.END_ID).sum() == 0
-        resumed = training_order.read_training_order(spark, f"{scratch}/{name}", 64, rows[-1].shard, rows[-1].row).collect()
-        assert [bytes(r.ids) for r in resumed] == [bytes(rows[-1].ids)]
+        texts = [r.text or "" for r in table.select("text").collect()]
+        expected = np.concatenate([[*byte_encoding(RANKS).encode_ordinary(t), training_order.END_ID] for t in texts]).astype("<u2")
+        padding = len(ids) - len(expected)
+        assert 0 <= padding < 64
+        plain = np.append(expected, np.full(padding, training_order.END_ID, "<u2")).reshape(-1, 64)
+        order = training_order.permute(np.arange(n), n, 1)
+        assert (ids.reshape(-1, 64)[order] == plain).all()
+        assert np.abs(np.diff(order)).mean() > n / 5  # neighbours are torn apart
+        for start in (0, 306, 307, n - 1):
+            resumed = training_order.read_training_order(spark, f"{scratch}/{name}", 64, start).orderBy("slot").collect()
+            assert resumed == rows[start:]
 
 
 def test_languages_are_told_apart(spark, docs, odd, empty):

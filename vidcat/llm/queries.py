@@ -40,7 +40,7 @@ def training_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards in training order, and list every row with a checksum of its ids."""
     path = scratch_path(spark, "training-order")
     training_order.write_training_order(read_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.tiktoken"), SEQUENCE_LENGTH)
-    return training_order.read_training_order(spark, path, SEQUENCE_LENGTH).select("shard", "row", F.crc32("ids").alias("ids_crc32"))
+    return training_order.read_training_order(spark, path, SEQUENCE_LENGTH).select("slot", "shard", "row", F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Whole texts become token ids, cut into sequences of one length.  A keyed
 Feistel network, with cycle-walking for a domain that is no power of four,
-gives each sequence its place: the order is random, needs no table and is the
+gives each sequence its slot: the order is random, needs no table and is the
 same whenever the job runs with the same key and input files.  Ranges of
-places are written as shards of fixed-stride rows, so a reader can start at any
-row with one seek.
+slots are written as shards of fixed-stride rows, so a reader finds any slot by
+arithmetic.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidcat.llm.tokens import byte_encoding
+from vidcat.sources.scratch import ScratchTable
 
 ID_BYTES = 2  # vocabularies of up to 65,536 ids
 END_ID = 50_256
 # A row is its ids and this separator, which reads as one more id, 0.
 ROW_END = "\0" * ID_BYTES
-PART_BITS = 30  # sequences that one task can number: a thousand million
+MOST_TASKS = 20_000  # with more shards than this, a task writes several of them
 ROUNDS = 4
 
 
@@ -54,14 +55,13 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def token_sequences(docs: DataFrame, ranks_path: str, length: int, key: int, parts: int) -> DataFrame:
-    """(place, ids) of every sequence of `length` ids.
+def token_sequences(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
+    """(part, index, ids) of every sequence of `length` ids: the task that made it, its number there and its ids.
 
     Each task joins the ids of its documents, with END_ID after each, and cuts
-    them; its last sequence is filled up with END_ID.  `parts` bounds the
-    number of tasks that read `docs`; places lie in 0 ... parts * 2^PART_BITS - 1.
+    them; its last sequence is filled up with END_ID.
     """
-    schema = pa.schema([("place", pa.int64()), ("ids", pa.binary())])
+    schema = pa.schema([("part", pa.int32()), ("index", pa.int64()), ("ids", pa.binary())])
     stride = length * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,10 +71,10 @@ def token_sequences(docs: DataFrame, ranks_path: str, length: int, key: int, par
         def rows(data: bytes) -> pa.RecordBatch:
             nonlocal done
             n = len(data) // stride
-            index = np.arange(done, done + n, dtype=np.int64) + (part << PART_BITS)
+            index = np.arange(done, done + n, dtype=np.int64)
             done += n
-            places = permute(index, parts << PART_BITS, key)
-            return pa.record_batch([pa.array(places), pa.array([data[i * stride:(i + 1) * stride] for i in range(n)], pa.binary())], schema=schema)
+            ids = [data[i * stride:(i + 1) * stride] for i in range(n)]
+            return pa.record_batch([pa.array(np.full(n, part, np.int32)), pa.array(index), pa.array(ids, pa.binary())], schema=schema)
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -86,44 +86,58 @@ def token_sequences(docs: DataFrame, ranks_path: str, length: int, key: int, par
         if rest:
             yield rows(rest + end * ((stride - len(rest)) // ID_BYTES))
 
-    return docs.select("text").mapInArrow(cut, "place long, ids binary")
+    return docs.select("text").mapInArrow(cut, "part int, index long, ids binary")
 
 
-def write_training_order(docs: DataFrame, path: str, ranks_path: str, length: int = 1024, key: int = 1, shard_bytes: int = 32 << 20) -> None:
-    """Write the tokens of all `docs` to `path` as `shard=N` folders with one file each.
+def write_training_order(docs: DataFrame, path: str, ranks_path: str, length: int = 1024, key: int = 1, shard_bytes: int = 32 << 20) -> int:
+    """Write the tokens of all `docs` to `path` as `shard=N` folders with one file each; returns the number of sequences.
 
-    Shards hold equal ranges of places and have about `shard_bytes` each.  A
-    null text is an empty one; an empty table writes no shard.  A lost task is
-    simply run again: Spark's committer publishes only whole files.
+    The n sequences fill the slots 0 ... n-1.  All shards but the last hold
+    equally many, about `shard_bytes`, so slot s is row s % rows of shard
+    s // rows.  A null text is an empty one; very long texts run over many
+    sequences; repeated rows are written as often as they occur; an empty table
+    writes no shard.  The cut sequences are stored once: that fixes their
+    numbers, and a task lost later is run again from there.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, ceil(size * ID_BYTES / 2.4 / shard_bytes))  # about 2.4 bytes of text make an id
-    parts = max(1, docs.select("text").rdd.getNumPartitions())
-    sequences = token_sequences(docs, ranks_path, length, key, parts)
-    width = ceil((parts << PART_BITS) / shards)
-    placed = sequences.select((F.col("place") / width).cast("int").alias("shard"), "place", F.col("ids").cast("string").alias("row"))
-    ordered = placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place")
-    ordered.select("shard", "row").write.partitionBy("shard").option("lineSep", ROW_END).text(path)
+    cut = ScratchTable(token_sequences(docs, ranks_path, length), "token-sequences")
+    counts = cut.df.groupBy("part").agg(F.count(F.lit(1)).alias("n")).orderBy("part").toPandas()  # one row for each task
+    parts, n = counts["part"].to_numpy(), int(counts["n"].sum())
+    before = counts["n"].cumsum().to_numpy() - counts["n"].to_numpy()
 
+    @F.pandas_udf("long")
+    def slot(part: pd.Series, index: pd.Series) -> pd.Series:
+        return pd.Series(permute(before[np.searchsorted(parts, part.to_numpy())] + index.to_numpy(), n, key))
 
-def read_training_order(spark: SparkSession, path: str, length: int = 1024, from_shard: int = 0, from_row: int = 0) -> DataFrame:
-    """(shard, row, ids) from a given row on, in training order within each shard.
+    rows = max(1, shard_bytes // ((length + 1) * ID_BYTES))
+    shards = max(1, ceil(n / rows))
+    per_task = ceil(shards / MOST_TASKS)
+    placed = cut.df.select(slot("part", "index").alias("slot"), F.col("ids").cast("string").alias("row"))
+    placed = placed.withColumn("shard", F.floor(F.col("slot") / rows).cast("int"))
+    ranges = placed.repartitionById(ceil(shards / per_task), F.floor(F.col("shard") / per_task).cast("int"))
+    ranges.sortWithinPartitions("shard", "slot").select("shard", "row").write.partitionBy("shard").option("lineSep", ROW_END).text(path)
+    cut.drop()
+    return n
+
+
+def read_training_order(spark: SparkSession, path: str, length: int = 1024, start: int = 0) -> DataFrame:
+    """(slot, shard, row, ids) of every sequence from slot `start` on.
 
     Earlier shards are not opened, which is how a stopped run resumes.
     """
     stride = (length + 1) * ID_BYTES
+    files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # no documents, no shards
+        return spark.createDataFrame([], "slot long, shard int, row long, ids binary")
+    full = files.filter("shard = 0").select("length").first()[0] // stride  # rows of every shard but the last
 
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for shard, content in zip(frame["shard"], frame["content"], strict=True):
-                first = from_row if shard == from_shard else 0
-                for at in range(first, len(content) // stride, 4096):
-                    rows = range(at, min(at + 4096, len(content) // stride))
+                first, n = max(0, start - shard * full), len(content) // stride
+                for at in range(first, n, 4096):
+                    rows = np.arange(at, min(at + 4096, n))
                     ids = [content[r * stride:(r + 1) * stride - ID_BYTES] for r in rows]
-                    yield pd.DataFrame({"shard": shard, "row": rows, "ids": ids})
+                    yield pd.DataFrame({"slot": shard * full + rows, "shard": shard, "row": rows, "ids": ids})
 
-    files = spark.read.format("binaryFile").load(path)
-    if "shard" not in files.columns:  # no documents, no shards
-        return spark.createDataFrame([], "shard int, row long, ids binary")
-    files = files.filter(F.col("shard") >= from_shard)
-    return files.select("shard", "content").mapInPandas(unpack, "shard int, row long, ids binary")
+    wanted = files.filter(F.col("shard") >= start // full).select("shard", "content")
+    return wanted.mapInPandas(unpack, "slot long, shard int, row long, ids binary")
