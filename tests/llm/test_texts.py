@@ -65,6 +65,10 @@ def test_packing_is_a_round_trip(table, request):
         total = own["length"].sum()
         assert total <= 2048 and own["sequence_length"].iloc[0] in {total, 2048}
     assert (used["sequence_length"].first() - used["length"].sum()).sum() <= 2048 * source.rdd.getNumPartitions()
+    sequences = pieces.drop_duplicates("sequence_id").groupby("step_group")["sequence_length"]
+    assert (sequences.nunique() == 1).all()
+    assert (sequences.sum() < 16_384).sum() <= source.rdd.getNumPartitions() and sequences.sum().max() == 16_384
+    assert (sequences.first() < 2048).any() or table == "odd"
 
 
 def test_permutation_is_one_to_one():

@@ -29,7 +29,10 @@ ID_BYTES = 4
 
 
 class _Packer:
-    """Packs one task's documents; remainders wait in their tier until they find a sequence."""
+    """Packs one task's documents; remainders wait in their tier until they find a sequence.
+
+    A piece is (document, start, its ids, ids of the document); a sequence is a list of pieces.
+    """
 
     def __init__(self, part: int, window: int, shortest: int, step_tokens: int):
         self.tiers = [window]
@@ -39,62 +42,81 @@ class _Packer:
         self.tokens_waiting = 0
         self.first_id, self.sequences, self.groups = part << 32, 0, 0
         self.step_tokens = step_tokens
-        self.open_groups = dict.fromkeys(self.tiers, (0, 0))
+        self.open_groups: dict[int, list[list[tuple]]] = {tier: [] for tier in self.tiers}
         self.rows: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         window, total = self.tiers[0], len(ids) // ID_BYTES
         for start in range(0, total - window + 1, window):
-            self._write(window, [(doc_id, start, window, ids, total)])
+            self._close(window, [(doc_id, start, ids[start * ID_BYTES:(start + window) * ID_BYTES], total)])
         if rest := total % window:
-            self._wait((doc_id, total - rest, rest, ids, total))
+            self._wait((doc_id, total - rest, ids[-rest * ID_BYTES:], total))
 
     def _wait(self, piece: tuple) -> None:
-        tier = next(t for t in reversed(self.tiers) if t >= piece[2])
-        self.waiting[tier].append(piece)
-        self.tokens_waiting += piece[2]
+        length = len(piece[2]) // ID_BYTES
+        self.waiting[next(t for t in reversed(self.tiers) if t >= length)].append(piece)
+        self.tokens_waiting += length
 
-    def pack(self, last: bool = False) -> None:
-        """Fill sequences while there is enough to fill the longest; the last call empties every tier."""
+    def pack(self) -> None:
+        """Fill sequences of every tier while there is enough to fill the longest."""
         for tier in self.tiers:
-            while self.waiting[tier] and (last or self.tokens_waiting >= self.tiers[0]):
-                pieces, gap = [], tier
-                while gap and self.tokens_waiting:
-                    piece = self._take(tier, gap, bool(pieces))
-                    pieces.append(piece)
-                    gap -= piece[2]
-                self._write(tier, pieces)
+            while self.waiting[tier] and self.tokens_waiting >= self.tiers[0]:
+                self._fill(tier)
+
+    def finish(self) -> None:
+        """Take apart the short sequences whose groups aren't full, and pack all that waits into the longest."""
+        self.pack()
+        for tier in self.tiers[1:]:
+            for sequence in self.open_groups[tier]:
+                for piece in sequence:
+                    self._wait(piece)
+            self.open_groups[tier] = []
+        while self.tokens_waiting:
+            self._fill(self.tiers[0])
+        if self.open_groups[self.tiers[0]]:
+            self._write(self.tiers[0])
+
+    def _fill(self, tier: int) -> None:
+        pieces, gap = [], tier
+        while gap and self.tokens_waiting:
+            piece = self._take(tier, gap, bool(pieces))
+            pieces.append(piece)
+            gap -= len(piece[2]) // ID_BYTES
+        self._close(tier, pieces)
 
     def _take(self, tier: int, gap: int, filling: bool) -> tuple:
         """The next piece for a gap: an own remainder to open, then the longest shorter one that fits."""
-        own = [t for t in self.tiers if self.waiting[t]]
-        if filling:
-            fitting = [t for t in own if t < tier and t <= gap]
-            shorter = [t for t in own if t < tier]
-            source = fitting[0] if fitting else shorter[-1] if shorter else own[-1]
-        else:
+        held = [t for t in self.tiers if self.waiting[t]]
+        if not filling and self.waiting[tier]:
             source = tier
-        doc_id, start, length, ids, total = self.waiting[source].popleft()
-        self.tokens_waiting -= length
-        if length > gap:
-            self._wait((doc_id, start + gap, length - gap, ids, total))
-            length = gap
-        return doc_id, start, length, ids, total
-
-    def _write(self, tier: int, pieces: list[tuple]) -> None:
-        used = sum(piece[2] for piece in pieces)
-        length = used if used == tier else self.tiers[0]
-        group, filled = self.open_groups[tier]
-        if not filled:
-            group, self.groups = self.groups, self.groups + 1
-        filled += tier
-        self.open_groups[tier] = (group, filled if filled < self.step_tokens else 0)
-        offset = 0
-        for doc_id, start, size, ids, total in pieces:
-            cut = ids[start * ID_BYTES:(start + size) * ID_BYTES]
-            self.rows.append((doc_id, start, size, cut, total, self.first_id + self.sequences, offset, length, self.first_id + group))
-            offset += size
-        self.sequences += 1
+        else:
+            fitting = [t for t in held if t < tier and t <= gap]
+            shorter = [t for t in held if t < tier]
+            source = fitting[0] if fitting else shorter[-1] if shorter else held[-1]
+        doc_id, start, ids, total = self.waiting[source].popleft()
+        self.tokens_waiting -= len(ids) // ID_BYTES
+        if len(ids) > gap * ID_BYTES:
+            self._wait((doc_id, start + gap, ids[gap * ID_BYTES:], total))
+            ids = ids[:gap * ID_BYTES]
+        return doc_id, start, ids, total
+
+    def _close(self, tier: int, sequence: list[tuple]) -> None:
+        group = self.open_groups[tier]
+        group.append(sequence)
+        if len(group) * tier >= self.step_tokens:
+            self._write(tier)
+
+    def _write(self, tier: int) -> None:
+        """Number the sequences of a tier's open group and put out their pieces."""
+        for sequence in self.open_groups[tier]:
+            offset = 0
+            for doc_id, start, ids, total in sequence:
+                length = len(ids) // ID_BYTES
+                self.rows.append((doc_id, start, length, ids, total, self.first_id + self.sequences, offset, tier, self.first_id + self.groups))
+                offset += length
+            self.sequences += 1
+        self.open_groups[tier] = []
+        self.groups += 1
 
     def batches(self, schema: pa.Schema, size: int = 4000) -> Iterator[pa.RecordBatch]:
         rows, self.rows = self.rows, []
@@ -114,7 +136,8 @@ def pack_documents(
     little-endian 32-bit integers.  `sequence_length` is `window`, or a half,
     quarter, ... of it down to `shortest` for a full shorter sequence.
     Sequences of one `step_group` have one length and fill a training step of
-    `step_tokens` tokens.  Repeated rows are packed as documents of their own,
+    `step_tokens` tokens; only the last group of a task can have fewer, and
+    it has full windows but for the very last.  Repeated rows are packed as documents of their own,
     and an empty table gives no rows.  Ids of sequences follow from the task's
     number, so `docs` should be read from stored files.
     """
@@ -135,7 +158,7 @@ def pack_documents(
                 packer.pack()
                 yield from packer.batches(schema)
             give_back_memory()
-        packer.pack(last=True)
+        packer.finish()
         yield from packer.batches(schema)
 
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(pack, PIECES)
