@@ -16,6 +16,10 @@ from vidcat.sources.scratch import ScratchTable
 from vidcat.sources.tables import read_table
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the corpus labels, and those without a letter."""
     return language.keep_known_languages(docs, language.fit_language_model(docs))
@@ -34,12 +38,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out low-quality and toxic documents to their target shares at most; clean ones stay."""
     labelled = mixing.label_domains(read_table(spark, sf_dir, "labels"))
-    return mixing.keep_mixed(docs, labelled, mixing.TARGET_SHARES, limited=("low_quality", "toxic"))
+    return mixing.keep_mixed(docs, labelled, mixing.TARGET_SHARES, _tokenizer(), limited=("low_quality", "toxic"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packing.pack_documents(docs, _tokenizer())
 
 
 STAGES = [

@@ -123,6 +123,16 @@ def test_every_labelled_language_is_learned(spark):
     assert language.identify_languages(docs, model).join(docs, "doc_id").filter("lang_pred = lang AND NOT rejected").count() == len(texts)
 
 
+def test_garbled_texts_leave_rejection_on(spark, docs):
+    # Made up for the test: one garbled text among the labelled ones, and texts in scripts that none of them uses.
+    garbled = [(10**6 + i, chr(0x16A0 + i) * 9 + chr(0x2C00 + i) * 7, "en") for i in range(2)]
+    labelled = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(garbled, "doc_id long, text string, lang string"))
+    model = language.fit_language_model(labelled)
+    foreign = spark.createDataFrame([(1, "Съешь же ещё этих мягких булок"), (2, "快速的棕色狐狸跳过懒狗")], "doc_id long, text string")
+    assert language.keep_known_languages(foreign, model).count() == 0
+    assert language.keep_known_languages(docs, model).count() == docs.filter(F.col("text").rlike(r"\p{L}")).count()
+
+
 def test_quality_on_held_out_documents(spark, odd, empty):
     scored = queries.document_quality(spark, sf_dir("sf0.01")).filter("held_out")
     labels = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "labels.parquet"))
@@ -210,9 +220,9 @@ modification, are permitted provided that the following conditions are met:
     isc = """Permission to use, copy, modify, and/or distribute this software for any
 purpose with or without fee is hereby granted, provided that the above
 copyright notice and this permission notice appear in all copies."""
-    texts = [f"A story comes first. It is long.\n\n{t}\n\nThen the story goes on." for t in (mit, bsd, bsd + clause, isc)]
+    texts = [f"A story comes first. It is long.\n\n{t}\n\nThen the story goes on." for t in (mit, bsd, bsd + clause, isc, f"{bsd + clause}\n\nAnother file:\n\n{bsd}")]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r.licenses for r in rows] == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["ISC"]]
+    assert [r.licenses for r in rows] == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["ISC"], ["BSD-2-Clause", "BSD-3-Clause"]]
 
 
 def test_url_parts_rules_and_verdicts(spark):
@@ -252,13 +262,16 @@ def test_occurrences_and_order_change_a_fingerprint(spark):
 def test_mixing_meets_the_targets(spark, odd, empty):
     data = sf_dir("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("documents", "labels"))
-    mixed = mixing.mix_documents(docs, mixing.label_domains(labels), mixing.TARGET_SHARES).toPandas()
+    mixed = mixing.mix_documents(docs, mixing.label_domains(labels), mixing.TARGET_SHARES, WORDS).toPandas()
+    plain = Tokenizer.from_file(WORDS)
+    for text, tokens in mixed[["text", "tokens"]].head(50).itertuples(index=False):
+        assert tokens == len(plain.encode(text or "", add_special_tokens=False).ids)
     expected = (mixed["tokens"] * mixed["rate"]).to_numpy() @ np.stack(mixed["membership"])
     assert np.allclose(expected / expected.sum(), [mixing.TARGET_SHARES[d] for d in mixing.DOMAINS], atol=0.01)
     labelled = mixing.label_domains(spark.createDataFrame([(4, 1, 0), (5, 0, 0), (7, 1, 1)], "doc_id long, quality int, toxic int"))
-    assert mixing.mix_documents(odd, labelled, mixing.TARGET_SHARES).count() == odd.count()
-    assert mixing.mix_documents(empty, labelled, mixing.TARGET_SHARES).count() == 0
-    assert mixing.mix_documents(odd, labelled.limit(0), mixing.TARGET_SHARES).filter("copies = 1").count() == odd.count()
+    assert mixing.mix_documents(odd, labelled, mixing.TARGET_SHARES, WORDS).count() == odd.count()
+    assert mixing.mix_documents(empty, labelled, mixing.TARGET_SHARES, WORDS).count() == 0
+    assert mixing.mix_documents(odd, labelled.limit(0), mixing.TARGET_SHARES, WORDS).filter("copies = 1").count() == odd.count()
 
 
 def test_clean_documents_stay_where_toxic_ones_are_rare(spark):

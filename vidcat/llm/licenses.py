@@ -103,6 +103,12 @@ LICENSE_NOTICES = {
 # Words that tell apart licences whose notices are otherwise alike.
 TELLING_WORDS = r"non-?commercial|no-?deriv|share-?alike|(?<![a-z])(?:nc|nd|sa)(?![a-z])|lesser|library general|affero"
 VERSION = r"[0-9]+(?:\.[1-9][0-9]*)?"
+BSD_GRANT = r"(?i)redistribution\s+and\s+use\s+in\s+source"
+BSD_THIRD_CLAUSE = r"(?i)neither\s+the\s+names?\s+of"
+
+
+def _count(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern))
 
 
 def _terms(notice: str) -> str:
@@ -171,8 +177,8 @@ def license_matches(text: Column, notices: dict[str, list[str]] | None = None, t
 
     best = F.transform(fitting, lambda u: F.array_max(compare(u)))
     matches = F.filter(best, lambda m: m["dice"] >= threshold)  # without a template of the same terms there is no coefficient
-    # The three-clause licence holds the grant of the two-clause one.
-    longer = F.exists(matches, lambda m: m["license"] == "BSD-3-Clause")
+    # The three-clause licence holds the grant of the two-clause one, which stands alone only where grants outnumber third clauses.
+    longer = F.exists(matches, lambda m: m["license"] == "BSD-3-Clause") & (_count(text, BSD_GRANT) <= _count(text, BSD_THIRD_CLAUSE))
     matches = F.when(longer, F.filter(matches, lambda m: m["license"] != "BSD-2-Clause")).otherwise(matches)
     anchors = sorted({a for _, b, _ in templates for a in _anchors(b, threshold)})
     return F.when(F.lower(text).rlike("(?<![a-z0-9])" + _any_of(anchors)), matches)

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidcat.llm.text_style import STYLE_MEASURES, style_measures
+from vidcat.llm.tokens import word_encoder
+from vidcat.llm.workers import give_back_memory
 from vidcat.sources.scratch import ScratchTable
 
 HASHED_WORDS = 1 << 14
@@ -35,13 +37,26 @@ def label_domains(labels: DataFrame) -> DataFrame:
 
 
 def _with_features(docs: DataFrame) -> DataFrame:
-    """Add `features` (style and hashed words) and `tokens`, the text's number of words."""
+    """Add `features`: style and hashed words."""
     text = F.coalesce("text", F.lit(""))
     out = docs.withColumn("_style", array_to_vector(style_measures("text"))).withColumn("_words", F.split(F.lower(text), r"[^\p{L}]+"))
     out = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="_words", outputCol="_hashed").transform(out)
     out = VectorSizeHint(inputCol="_style", size=len(STYLE_MEASURES), handleInvalid="optimistic").transform(out)
     out = VectorAssembler(inputCols=["_style", "_hashed"], outputCol="features").transform(out)
-    return out.withColumn("tokens", F.size("_words").cast("long")).drop("_style", "_words", "_hashed")
+    return out.drop("_style", "_words", "_hashed")
+
+
+def token_count(text: str, tokenizer_path: str) -> Column:
+    """The number of ids that the tokenizer at this path makes of each whole text; none for a null text."""
+
+    @F.pandas_udf(T.LongType())
+    def count(texts: pd.Series) -> pd.Series:
+        encoder = word_encoder(tokenizer_path)
+        counts = pd.Series([len(encoder.encode(t or "")) // 4 for t in texts], dtype="int64")
+        give_back_memory()
+        return counts
+
+    return count(text)
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, max_rows: int = 8_000) -> tuple[LogisticRegressionModel | None, list[str]]:
@@ -109,33 +124,38 @@ def fit_rates(
     return rate("membership")
 
 
-def score_domains(docs: DataFrame, model: LogisticRegressionModel) -> ScratchTable:
+def score_domains(docs: DataFrame, model: LogisticRegressionModel, tokenizer_path: str) -> ScratchTable:
     """`docs` with `tokens` and `membership` (one probability per domain), written once."""
-    return ScratchTable(
-        model.transform(_with_features(docs)).select(*docs.columns, "tokens", vector_to_array("probability").alias("membership")), "memberships"
-    )
+    scored = model.transform(_with_features(docs))
+    added = token_count("text", tokenizer_path).alias("tokens"), vector_to_array("probability").alias("membership")
+    return ScratchTable(scored.select(*docs.columns, *added), "memberships")
 
 
 def mix_documents(
-    docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], most: float = 1.0, limited: Collection[str] = (), seed: int = 11
+    docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], tokenizer_path: str,
+    most: float = 1.0, limited: Collection[str] = (), seed: int = 11,
 ) -> DataFrame:
     """`doc_id`, `tokens`, `membership`, `rate` and `copies` of every document, and its other columns.
 
     `copies` is the rate rounded up or down by a hash of id and text, so that
     it is `rate` on average and the same in every run.  Columns of `docs` named
-    like an added one are replaced.  Shares of `limited` domains are upper limits.  Without labelled documents of two domains every rate is 1.
+    like an added one are replaced.  Shares of `limited` domains are upper limits.
+    A null text has no tokens; repeated rows are rated alike.  Without labelled
+    documents of two domains every rate is 1.
     """
     docs = docs.drop("tokens", "membership", "rate", "copies", "features")
     model, domains = fit_domains(docs, labelled)
     if model is None:
         return docs.withColumn("rate", F.lit(1.0)).withColumn("copies", F.lit(1))
-    scored = score_domains(docs, model).df
+    scored = score_domains(docs, model, tokenizer_path).df
     unit = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
     return scored.withColumn("rate", fit_rates(scored, domains, shares, most, limited)).withColumn("copies", F.floor(F.col("rate") + unit).cast("int"))
 
 
-def keep_mixed(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], limited: Collection[str] = ()) -> DataFrame:
+def keep_mixed(
+    docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], tokenizer_path: str, limited: Collection[str] = ()
+) -> DataFrame:
     """The rows of `docs` that the mixture takes, with all their columns as they are, whatever their names."""
     names = [c if c in ("doc_id", "text") else f"own{i}" for i, c in enumerate(docs.columns)]
-    mixed = mix_documents(docs.toDF(*names), labelled, shares, limited=limited)
+    mixed = mix_documents(docs.toDF(*names), labelled, shares, tokenizer_path, limited=limited)
     return mixed.filter("copies > 0").select(*names).toDF(*docs.columns)

@@ -72,7 +72,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate and copies of every document in a mixture of clean, low-quality and toxic text."""
     labelled = mixing.label_domains(read_table(spark, data_dir, "labels"))
-    mixed = mixing.mix_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), labelled, mixing.TARGET_SHARES)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    mixed = mixing.mix_documents(docs, labelled, mixing.TARGET_SHARES, _tokenizer("word_bpe_49k.json"))
     return mixed.drop("text")
 
 
