@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import sf_dir
 from vidcat.functions import payloads
 from vidcat.operators import approx as ap
-from vidcat.operators import audit, crawl
+from vidcat.operators import audit, components, crawl
 from vidcat.operators.cleaning import clean_lines
 from vidcat.operators.components import connected_components
 from vidcat.operators.exact_quantiles import exact_median_by_group
@@ -127,6 +127,18 @@ def test_components_on_a_chain(spark):
     assert comps["n030"] == ("n000", 31) and comps["zz"] == ("zy", 2)
 
 
+def test_component_search_links_rows_and_not_ids(spark, monkeypatch):
+    """A component of many ids in a few rows gives the search a few links only."""
+    searched, search = [], components.link_components
+    monkeypatch.setattr(components, "link_components", lambda links, *ends: searched.append(links.count()) or search(links, *ends))
+    rows = [(r, f"n{i:04d}") for r in range(3) for i in range(r * 200, r * 200 + 201)] + [(7, "alone"), (None, "loose"), (None, "lost"), (7, None)]
+    got = connected_components(spark, spark.createDataFrame(rows + rows[:5], "row_id long, video_id string")).collect()
+    comps = {r["video_id"]: (r["component"], r["component_size"]) for r in got}
+    assert len(got) == len(comps) == 604 and comps["n0600"] == comps["n0000"] == ("n0000", 601)
+    assert [comps[v] for v in ("alone", "loose", "lost")] == [("alone", 1), ("loose", 1), ("lost", 1)]
+    assert searched[0] < 10
+
+
 def test_approx_distinct_within_bounds(spark, small):
     est = {r["vertical"]: r["est_ids"] for r in approx.approx_distinct_ids_by_vertical(spark, small).collect()}
     exact = {r["vertical"]: r["n"] for r in responses.read_id_lists(spark, small).groupBy("vertical").agg(F.count_distinct("video_id").alias("n")).collect()}
