@@ -44,6 +44,7 @@ def test_word_ids_equal_the_tokenizers(docs):
     for text in [t or "" for t in ODD_TEXTS] + [r.text for r in docs.select("text").collect()]:
         expected = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(word_encoder(WORDS).encode(text), "<u4").tolist() == expected
+        assert word_encoder(WORDS).count(text) == len(expected)
 
 
 @pytest.mark.parametrize("table", ["docs", "odd"])
@@ -274,6 +275,12 @@ def test_mixing_meets_the_targets(spark, odd, empty):
     assert mixing.mix_documents(odd, labelled.limit(0), mixing.TARGET_SHARES, WORDS).filter("copies = 1").count() == odd.count()
 
 
+def test_a_worker_reads_each_text_once_for_mixing(docs, capsys):
+    """Style and tokens are measured by one Python worker a task, not by one each."""
+    mixing._with_features(docs.select("doc_id", "text"), mixing.token_count("text", WORDS).alias("tokens")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_clean_documents_stay_where_toxic_ones_are_rare(spark):
     data = sf_dir("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("documents", "labels"))
