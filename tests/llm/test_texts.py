@@ -102,6 +102,14 @@ def test_training_order_keeps_every_id(spark, docs, odd, scratch):
             assert resumed == rows[start:]
 
 
+def test_stored_sequences_are_compressed_closely(docs, scratch, monkeypatch):
+    """They take disk beside the shards, until those are written."""
+    stored = []
+    monkeypatch.setattr(training_order.ScratchTable, "drop", lambda table: stored.extend(table.df.inputFiles()))
+    training_order.write_training_order(docs, f"{scratch}/order", RANKS, length=64)
+    assert stored and all(".zstd." in file for file in stored)
+
+
 def test_languages_are_told_apart(spark, docs, odd, empty):
     model = language.fit_language_model(docs.filter("doc_id % 2 = 0"), texts_per_language=20)
     found = language.identify_languages(docs.filter("doc_id % 2 = 1"), model).join(docs, "doc_id")
