@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.conftest import sf_dir
 from vidcat.llm import fingerprints, language, licenses, mixing, packing, quality, queries, training_order, url_filter
+from vidcat.llm.text_style import split_words
 from vidcat.llm.tokens import byte_encoding, word_encoder
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -289,6 +291,27 @@ def test_a_worker_reads_each_text_once_for_mixing(docs, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_tokens_are_counted_once_for_each_distinct_word(monkeypatch):
+    encoder, merged = word_encoder(WORDS), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda word: merged.append(word) or merge(word))
+    assert encoder.sizes(pa.array(["streaming", "Streaming", "streaming.", "STREAMING!!"] * 50)).tolist() == [1, 1, 2, 2] * 50
+    assert merged == ["streaming"]
+    # Made up for the test: letters that change when normalised, marks after them, special tokens.
+    odd = ["İ.", "é.", "É,", "ﬁ!", "יִ.", "你好.", "ok²...", "ΑΣ.", "e\u0301.", "й!", "<|endoftext|>.", "<|ENDOFTEXT|>", "a<|", "|||", "½%", "don't."]
+    plain = Tokenizer.from_file(WORDS)
+    assert encoder.sizes(pa.array(odd)).tolist() == [len(plain.encode(t, add_special_tokens=False).ids) for t in odd]
+
+
+def test_words_are_split_at_white_space():
+    texts = [*ODD_TEXTS, " a  b\x0bc\r\n", "\n", "a\x1cb\xa0c"] * 90
+    found = [
+        distinct.take(pa.array(words[start:end])).to_pylist()
+        for _, bounds, words, distinct in split_words(pa.array(texts)) for start, end in zip(bounds[:-1], bounds[1:], strict=True)
+    ]
+    assert found == [[w.decode() for w in (t or "").encode().split()] for t in texts]
+
+
 def test_clean_documents_stay_where_toxic_ones_are_rare(spark):
     data = sf_dir("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(data, f"{t}.parquet")) for t in ("documents", "labels"))
