@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -303,6 +304,17 @@ def test_tokens_are_counted_once_for_each_distinct_word(monkeypatch):
     assert encoder.sizes(pa.array(odd)).tolist() == [len(plain.encode(t, add_special_tokens=False).ids) for t in odd]
 
 
+def test_counting_many_words_takes_little_memory():
+    """Workers count within an executor's memory; Python strings of all distinct words would fill much of it."""
+    words = pa.array([f"{i:x}" for i in range(150_000)])
+    encoder = word_encoder(WORDS)
+    tracemalloc.start()
+    sizes = encoder.sizes(words)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sizes) == len(words) and most < 8_000_000
+
+
 def test_words_are_split_at_white_space():
     texts = [*ODD_TEXTS, " a  b\x0bc\r\n", "\n", "a\x1cb\xa0c"] * 90
     found = [
