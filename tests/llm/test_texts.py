@@ -3,7 +3,9 @@
 import hashlib
 import os
 import re
+import time
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +115,24 @@ def test_stored_sequences_are_compressed_closely(docs, scratch, monkeypatch):
     assert stored and all(".zstd." in file for file in stored)
 
 
+def test_shuffled_sequences_leave_the_disk_with_each_pass(spark, docs, scratch, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> int:
+        folders = [Path(d.getPath()) for d in disk.localDirs()]
+        return sum(f.stat().st_size for d in folders for f in d.rglob("shuffle_*.data"))
+
+    before, stored, setting = shuffled(), [], "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = spark.conf.get(setting)
+    monkeypatch.setattr(training_order.ScratchTable, "drop", lambda table: stored.append(table))
+    n = training_order.write_training_order(docs, f"{scratch}/order", RANKS, length=64, shard_bytes=40_000)
+    until = time.monotonic() + 10  # Spark removes them in the background
+    while shuffled() - before > 0.1 * n * 128 and time.monotonic() < until:
+        time.sleep(0.1)
+    assert stored and shuffled() - before <= 0.1 * n * 128
+    assert spark.conf.get(setting) == usual
+
+
 def test_languages_are_told_apart(spark, docs, odd, empty):
     model = language.fit_language_model(docs.filter("doc_id % 2 = 0"), texts_per_language=20)
     found = language.identify_languages(docs.filter("doc_id % 2 = 1"), model).join(docs, "doc_id")
